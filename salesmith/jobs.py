@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmith.plans import reports
+from salesmith.operators import hierarchy
+from salesmith.plans import lookups, reports, targets
 from salesmith.sources.tables import load_tables
 
 # ----------------------------------------------------------------- reports
@@ -73,3 +74,68 @@ def region_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def rep_category_pivot(spark: SparkSession, root: str) -> DataFrame:
     return reports.rep_category_pivot(load_tables(spark, root))
+
+
+# ----------------------------------------------------------------- lookups
+
+
+def customers_by_contact(spark: SparkSession, root: str, text: str = "ZOË") -> DataFrame:
+    return lookups.customers_by_contact(load_tables(spark, root), text)
+
+
+def customers_by_region(
+    spark: SparkSession,
+    root: str,
+    country: str = "Canada",
+    provinces: tuple[str, ...] = ("NL", "Newfoundland and Labrador"),
+) -> DataFrame:
+    return lookups.customers_by_region(load_tables(spark, root), country, list(provinces))
+
+
+def orders_by_customer_email(
+    spark: SparkSession, root: str, email: str = "procurement@brenlow-supply.example.com"
+) -> DataFrame:
+    return lookups.orders_by_customer_email(load_tables(spark, root), email)
+
+
+def lines_by_order(spark: SparkSession, root: str, order_id: int | None = None) -> DataFrame:
+    return lookups.lines_by_order(load_tables(spark, root), order_id)
+
+
+def products_by_category(spark: SparkSession, root: str, category: str = "Electronics") -> DataFrame:
+    return lookups.products_by_category(load_tables(spark, root), category)
+
+
+def lines_by_product_name(spark: SparkSession, root: str, name: str = "Vantor Notebook 14") -> DataFrame:
+    return lookups.lines_by_product_name(load_tables(spark, root), name)
+
+
+def performance_for_rep(spark: SparkSession, root: str, sales_rep_id: int = 3) -> DataFrame:
+    return lookups.performance_for_rep(load_tables(spark, root), sales_rep_id)
+
+
+def lifetime_value_for_customer(spark: SparkSession, root: str, customer_id: int = 1000000) -> DataFrame:
+    return lookups.lifetime_value_for_customer(load_tables(spark, root), customer_id)
+
+
+# ----------------------------------------------------------------- targets and teams
+
+
+def target_attainment(spark: SparkSession, root: str) -> DataFrame:
+    return targets.target_attainment(load_tables(spark, root))
+
+
+def commission_and_bonus(spark: SparkSession, root: str, bonus_rate: str = "0.10") -> DataFrame:
+    return targets.commission_and_bonus(load_tables(spark, root), bonus_rate)
+
+
+def target_pacing(spark: SparkSession, root: str, as_of: str = "2024-11-15") -> DataFrame:
+    return targets.target_pacing(load_tables(spark, root), as_of)
+
+
+def team_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return targets.team_rollup(load_tables(spark, root))
+
+
+def management_chain(spark: SparkSession, root: str) -> DataFrame:
+    return hierarchy.management_chain(load_tables(spark, root).sales_team)
