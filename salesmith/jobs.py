@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmith.operators import hierarchy
-from salesmith.plans import lookups, reports, targets
+from salesmith.plans import integrity, lookups, reports, targets
 from salesmith.sources.tables import load_tables
 
 # ----------------------------------------------------------------- reports
@@ -139,3 +139,38 @@ def team_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def management_chain(spark: SparkSession, root: str) -> DataFrame:
     return hierarchy.management_chain(load_tables(spark, root).sales_team)
+
+
+# ----------------------------------------------------------------- integrity
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_not_null(load_tables(spark, root))
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_unique(load_tables(spark, root))
+
+
+def check_domains(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_domains(load_tables(spark, root))
+
+
+def check_ranges(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_ranges(load_tables(spark, root))
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_foreign_keys(load_tables(spark, root))
+
+
+def audit_contact_formats(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.audit_contact_formats(load_tables(spark, root))
+
+
+def audit_documented_rules(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.audit_documented_rules(load_tables(spark, root))
+
+
+def data_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.data_quality_scorecard(load_tables(spark, root))
