@@ -52,13 +52,13 @@ def to_money(c: Column | str, precision: int) -> Column:
 def to_date(c: Column | str) -> Column:
     """A real calendar date written yyyy-MM-dd ('2024-11-31' fails)."""
     v = clean(c)
-    return F.when(v.rlike(ISO_DATE), F.try_to_date(v, F.lit("yyyy-MM-dd")))
+    return F.when(v.rlike(ISO_DATE), F.try_to_date(v, "yyyy-MM-dd"))
 
 
 def to_date_exact(c: Column | str) -> Column:
     """As :func:`to_date` but without trimming: the text must be exactly a date."""
     v = _c(c)
-    return F.when(v.rlike(ISO_DATE), F.try_to_date(v, F.lit("yyyy-MM-dd")))
+    return F.when(v.rlike(ISO_DATE), F.try_to_date(v, "yyyy-MM-dd"))
 
 
 def failed(raw: Column | str, converted: Column) -> Column:

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmith.operators import hierarchy
-from salesmith.plans import integrity, lookups, reports, targets
-from salesmith.sources.tables import load_tables
+from salesmith.plans import intake, integrity, lookups, reports, targets
+from salesmith.sources.tables import load_intake, load_tables
 
 # ----------------------------------------------------------------- reports
 
@@ -174,3 +174,75 @@ def audit_documented_rules(spark: SparkSession, root: str) -> DataFrame:
 
 def data_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return integrity.data_quality_scorecard(load_tables(spark, root))
+
+
+# ----------------------------------------------------------------- intake
+
+
+def feed_current_lines(spark: SparkSession, root: str) -> DataFrame:
+    return intake.feed_current_lines(load_intake(spark, root, "order_feed"))
+
+
+def conform_types(spark: SparkSession, root: str) -> DataFrame:
+    return intake.conform_types(load_intake(spark, root, "order_feed"))
+
+
+def late_feed_lines(spark: SparkSession, root: str) -> DataFrame:
+    return intake.late_feed_lines(load_intake(spark, root, "order_feed"))
+
+
+def apply_defaults(spark: SparkSession, root: str, as_of: str = "2025-01-06") -> DataFrame:
+    rows = intake.apply_defaults(load_intake(spark, root, "signup_batches"), as_of)
+    return rows.select("signup_id", "company_name", "customer_type", "created_date", "status")
+
+
+def assign_ids(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return intake.assign_signup_ids(
+        load_intake(spark, root, "signup_batches"), intake.last_key(t.customers, "customer_id")
+    )
+
+
+def validate_batch(spark: SparkSession, root: str, as_of: str = "2025-01-06", mode: str = "quarantine") -> DataFrame:
+    t = load_tables(spark, root)
+    return intake.validate_batch(load_intake(spark, root, "signup_batches"), t.customers, as_of, mode)
+
+
+def ingest_customer_signups(spark: SparkSession, root: str, as_of: str = "2025-01-06") -> DataFrame:
+    t = load_tables(spark, root)
+    return intake.ingest_customer_signups(t, load_intake(spark, root, "signup_batches"), as_of)
+
+
+def insert_customers(spark: SparkSession, root: str, as_of: str = "2025-01-06") -> DataFrame:
+    t = load_tables(spark, root)
+    return intake.insert_customers(t, load_intake(spark, root, "signup_batches"), as_of)
+
+
+def insert_sales_reps(spark: SparkSession, root: str, as_of: str = "2025-01-06") -> DataFrame:
+    t = load_tables(spark, root)
+    return intake.insert_sales_reps(t, intake.new_rep_batch(t, as_of), as_of)
+
+
+def insert_products(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return intake.insert_products(t, intake.new_gift_card_batch(t))
+
+
+def insert_sales_targets(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return intake.insert_sales_targets(t, intake.new_monthly_target_batch(t))
+
+
+def insert_orders(spark: SparkSession, root: str, as_of: str = "2025-01-06") -> DataFrame:
+    t = load_tables(spark, root)
+    return intake.insert_orders(t, load_intake(spark, root, "order_feed"), as_of)
+
+
+def insert_order_lines(spark: SparkSession, root: str, as_of: str = "2025-01-06") -> DataFrame:
+    t = load_tables(spark, root)
+    return intake.insert_order_lines(t, load_intake(spark, root, "order_feed"), as_of)
+
+
+def record_sales_from_feed(spark: SparkSession, root: str, as_of: str = "2025-01-06") -> DataFrame:
+    t = load_tables(spark, root)
+    return intake.record_sales_from_feed(t, load_intake(spark, root, "order_feed"), as_of)

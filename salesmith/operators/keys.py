@@ -5,8 +5,9 @@ global window (which would run on one partition):
 
 1. range-partition the batch on the sort columns and sort within partitions;
 2. checkpoint, so partition contents stay fixed if a task is re-run;
-3. number rows inside each partition (an Arrow-batched pass that keeps a
-   running counter, no shuffle);
+3. number rows inside each partition: ``monotonically_increasing_id`` holds
+   the partition index in its upper bits and the row's position within the
+   partition in its lower 33 bits, and the checkpoint makes both stable;
 4. add the cumulative size of all earlier partitions, taken from a table with
    one row per partition (its size is bounded by the partition count, so it
    is safe to broadcast).
@@ -14,26 +15,14 @@ global window (which would run on one partition):
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from salesmith.session import ensure_checkpoint_dir
 
-
-def _number_within_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    from pyspark import TaskContext
-
-    pid = TaskContext.get().partitionId()
-    seen = 0
-    for batch in batches:
-        n = len(batch)
-        batch = batch.assign(_pid=pid, _idx=range(seen, seen + n))
-        seen += n
-        yield batch
+ROW_BITS = 33
 
 
 def assign_ids(
@@ -53,10 +42,10 @@ def assign_ids(
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = rows.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by).checkpoint(eager=True)
-    schema = StructType(
-        ranged.schema.fields + [StructField("_pid", LongType()), StructField("_idx", LongType())]
+    mid = F.monotonically_increasing_id()
+    numbered = ranged.withColumns(
+        {"_pid": F.shiftrightunsigned(mid, ROW_BITS), "_idx": mid.bitwiseAND(F.lit((1 << ROW_BITS) - 1))}
     )
-    numbered = ranged.mapInPandas(_number_within_partition, schema)
     sizes = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_pid",
@@ -96,13 +85,13 @@ def first_flag(rows: DataFrame, key: Column | str, order: Sequence[str], flag: s
     firsts = (
         tagged.where(F.col("_k").isNotNull())
         .groupBy("_k")
-        .agg(F.min(F.struct(*[F.col(c) for c in order])).alias("_first"))
+        .agg(F.min(F.struct(*[F.col(c) for c in order])).alias("_earliest"))
     )
     return (
         tagged.join(firsts, "_k", "left")
         .withColumn(
             flag,
-            F.when(F.col("_k").isNotNull(), F.col("_first") == F.struct(*[F.col(c) for c in order])),
+            F.when(F.col("_k").isNotNull(), F.col("_earliest") == F.struct(*[F.col(c) for c in order])),
         )
-        .drop("_k", "_first")
+        .drop("_k", "_earliest")
     )
