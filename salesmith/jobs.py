@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmith.operators import hierarchy
-from salesmith.plans import intake, integrity, lookups, reports, targets
+from salesmith.plans import changes, datasets, intake, integrity, lookups, reports, targets
+from salesmith.session import new_folder
 from salesmith.sources.tables import load_intake, load_tables
 
 # ----------------------------------------------------------------- reports
@@ -246,3 +247,97 @@ def insert_order_lines(spark: SparkSession, root: str, as_of: str = "2025-01-06"
 def record_sales_from_feed(spark: SparkSession, root: str, as_of: str = "2025-01-06") -> DataFrame:
     t = load_tables(spark, root)
     return intake.record_sales_from_feed(t, load_intake(spark, root, "order_feed"), as_of)
+
+
+# ----------------------------------------------------------------- changes
+
+
+def _changes(spark: SparkSession, root: str) -> DataFrame:
+    return load_intake(spark, root, "change_requests")
+
+
+def deactivate_products(spark: SparkSession, root: str) -> DataFrame:
+    return changes.deactivate_products(load_tables(spark, root), _changes(spark, root))
+
+
+def deactivate_customers(spark: SparkSession, root: str) -> DataFrame:
+    return changes.deactivate_customers(load_tables(spark, root), _changes(spark, root))
+
+
+def reprice_products(spark: SparkSession, root: str, factor: str = "1.05") -> DataFrame:
+    return changes.reprice_products(load_tables(spark, root), _changes(spark, root), factor)
+
+
+def update_customers(spark: SparkSession, root: str) -> DataFrame:
+    return changes.update_customers(load_tables(spark, root), _changes(spark, root))
+
+
+def update_sales_reps(spark: SparkSession, root: str) -> DataFrame:
+    return changes.update_sales_reps(load_tables(spark, root), _changes(spark, root))
+
+
+def _write_changed(spark: SparkSession, after, names: list[str], out: str | None) -> DataFrame:
+    return datasets.changed_table_stats(after, names, out or new_folder(spark, "tables"))
+
+
+def delete_customers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    after = changes.delete_customers(load_tables(spark, root), _changes(spark, root))
+    return _write_changed(spark, after, ["customers", "order_headers", "order_details"], out)
+
+
+def delete_sales_reps(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    after = changes.delete_sales_reps(load_tables(spark, root), _changes(spark, root))
+    return _write_changed(spark, after, ["sales_team", "sales_targets", "order_headers", "order_details"], out)
+
+
+def delete_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    after = changes.delete_orders(load_tables(spark, root), _changes(spark, root))
+    return _write_changed(spark, after, ["order_headers", "order_details"], out)
+
+
+def delete_products(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    after = changes.delete_products(load_tables(spark, root), _changes(spark, root))
+    return _write_changed(spark, after, ["products", "order_details"], out)
+
+
+def apply_change_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    after = changes.apply_change_requests(load_tables(spark, root), _changes(spark, root))
+    return _write_changed(spark, after, [name for name, _ in after.items()], out)
+
+
+# ----------------------------------------------------------------- datasets
+
+
+def load_sales_tables(spark: SparkSession, root: str) -> DataFrame:
+    return datasets.load_report(load_tables(spark, root))
+
+
+def register_report_views(spark: SparkSession, root: str) -> DataFrame:
+    return datasets.register_report_views(load_tables(spark, root))
+
+
+def write_sales_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return datasets.write_sales_tables(load_tables(spark, root), out or new_folder(spark, "tables"))
+
+
+def compact_table(
+    spark: SparkSession,
+    root: str,
+    name: str = "order_details",
+    out: str | None = None,
+    target_bytes: int = 128 * 1024 * 1024,
+) -> DataFrame:
+    src = f"{root.rstrip('/')}/{name}.parquet"
+    return datasets.compact_table(spark, name, src, out or new_folder(spark, f"{name}-compact"), target_bytes)
+
+
+def dedupe_order_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return datasets.dedupe_order_lines(load_tables(spark, root), out or new_folder(spark, "order_details-dedupe"))
+
+
+def refresh_report_tables(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    return datasets.refresh_report_tables(load_tables(spark, root), base or new_folder(spark, "reports"))
+
+
+def export_monthly_summary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return datasets.export_monthly_summary(load_tables(spark, root), out or new_folder(spark, "monthly-summary"))

@@ -18,6 +18,10 @@ from salesmith.sources import schemas
 from salesmith.sources.schemas import TIMESTAMP_TYPES
 
 
+# Partition columns derived from a table's own columns when it is written laid out.
+DERIVED_PARTITION = {"order_headers": "order_month"}
+
+
 class SchemaMismatch(ValueError):
     """A stored file does not have the declared columns and types."""
 
@@ -73,6 +77,11 @@ def read_table(spark: SparkSession, root: str, name: str, path: str | None = Non
     """
     declared = schemas.STORED_TABLES.get(name) or schemas.INTAKE_TABLES[name]
     df = spark.read.parquet(path or table_path(root, name))
+    # A table laid out by order month carries the derived partition column;
+    # file statistics on order_date still skip other months' files.
+    derived = [c for c in df.columns if c == DERIVED_PARTITION.get(name)]
+    if derived:
+        df = df.drop(*derived)
     check_schema(name, df.schema, declared)
     return df
 
