@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmith.operators import hierarchy
-from salesmith.plans import changes, datasets, intake, integrity, lookups, reports, targets
+from salesmith.plans import analytics, changes, datasets, intake, integrity, lookups, reports, targets
 from salesmith.session import new_folder
 from salesmith.sources.tables import load_intake, load_tables
 
@@ -341,3 +341,54 @@ def refresh_report_tables(spark: SparkSession, root: str, base: str | None = Non
 
 def export_monthly_summary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     return datasets.export_monthly_summary(load_tables(spark, root), out or new_folder(spark, "monthly-summary"))
+
+
+# ----------------------------------------------------------------- analytics
+
+
+def customer_rfm_scores(spark: SparkSession, root: str, as_of: str = "2024-12-31") -> DataFrame:
+    return analytics.customer_rfm_scores(load_tables(spark, root), as_of)
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.cohort_retention(load_tables(spark, root))
+
+
+def rep_monthly_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.rep_monthly_ranking(load_tables(spark, root))
+
+
+def category_growth_mom(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.category_growth_mom(load_tables(spark, root))
+
+
+def running_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.running_daily_revenue(load_tables(spark, root))
+
+
+def fulfilment_performance(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.fulfilment_performance(load_tables(spark, root))
+
+
+def payment_status_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.payment_status_breakdown(load_tables(spark, root))
+
+
+def discount_impact_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.discount_impact_by_category(load_tables(spark, root))
+
+
+def customer_order_intervals(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.customer_order_intervals(load_tables(spark, root))
+
+
+def order_status_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.order_status_by_month(load_tables(spark, root))
+
+
+def off_list_price_lines(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.off_list_price_lines(load_tables(spark, root))
+
+
+def sales_on_inactive_records(spark: SparkSession, root: str, as_of: str = "2024-12-31", days: int = 90) -> DataFrame:
+    return analytics.sales_on_inactive_records(load_tables(spark, root), as_of, days)
