@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmith.operators import hierarchy
-from salesmith.plans import analytics, changes, datasets, intake, integrity, lookups, reports, targets
+from salesmith.plans import analytics, baskets, changes, datasets, matching, sketches, intake, integrity, lookups, reports, targets
 from salesmith.session import new_folder
 from salesmith.sources.tables import load_intake, load_tables
 
@@ -392,3 +392,26 @@ def off_list_price_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_on_inactive_records(spark: SparkSession, root: str, as_of: str = "2024-12-31", days: int = 90) -> DataFrame:
     return analytics.sales_on_inactive_records(load_tables(spark, root), as_of, days)
+
+
+# ----------------------------------------------------------------- sketches, baskets, matching
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_distinct_customers_by_month(load_tables(spark, root))
+
+
+def approx_line_revenue_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_line_revenue_quantiles(load_tables(spark, root))
+
+
+def heavy_hitter_products(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
+    return sketches.heavy_hitter_products(load_tables(spark, root), share)
+
+
+def market_basket_pairs(spark: SparkSession, root: str, min_support: int = 20) -> DataFrame:
+    return baskets.market_basket_pairs(load_tables(spark, root), min_support)
+
+
+def customer_duplicate_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return matching.customer_duplicate_clusters(load_tables(spark, root))
