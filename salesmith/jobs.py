@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmith.operators import hierarchy
 from salesmith.plans import analytics, baskets, changes, datasets, matching, sketches, intake, integrity, lookups, reports, targets
 from salesmith.session import new_folder
+from salesmith.streaming import feeds
 from salesmith.sources.tables import load_intake, load_tables
 
 # ----------------------------------------------------------------- reports
@@ -415,3 +416,30 @@ def market_basket_pairs(spark: SparkSession, root: str, min_support: int = 20) -
 
 def customer_duplicate_clusters(spark: SparkSession, root: str) -> DataFrame:
     return matching.customer_duplicate_clusters(load_tables(spark, root))
+
+
+# ----------------------------------------------------------------- streams
+
+
+def stream_daily_feed_sales(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Run the feed stream over everything available, then read the daily totals."""
+    state = state or new_folder(spark, "feed-sales")
+    for query in feeds.start_daily_feed_sales(feeds.intake_stream(spark, root, "order_feed"), state):
+        query.awaitTermination()
+    return feeds.daily_feed_sales(spark, state)
+
+
+def stream_signup_ingest(
+    spark: SparkSession, root: str, as_of: str = "2025-01-06", state: str | None = None
+) -> DataFrame:
+    state = state or new_folder(spark, "signup-ingest")
+    stream = feeds.intake_stream(spark, root, "signup_batches")
+    feeds.start_signup_ingest(load_tables(spark, root), stream, state, as_of).awaitTermination()
+    return feeds.ingested_signups(spark, state)
+
+
+def stream_order_feed(spark: SparkSession, root: str, as_of: str = "2025-01-06", state: str | None = None) -> DataFrame:
+    state = state or new_folder(spark, "order-feed")
+    stream = feeds.intake_stream(spark, root, "order_feed")
+    feeds.start_order_feed(load_tables(spark, root), stream, state, as_of).awaitTermination()
+    return feeds.recorded_feed_lines(spark, state)
