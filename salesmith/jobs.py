@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmith.operators import hierarchy
-from salesmith.plans import analytics, baskets, changes, datasets, matching, sketches, intake, integrity, lookups, reports, targets
+from salesmith.plans import analytics, baskets, changes, datasets, matching, models, sketches, intake, integrity, lookups, reports, targets
 from salesmith.session import new_folder
 from salesmith.streaming import feeds
 from salesmith.sources.tables import load_intake, load_tables
@@ -443,3 +443,18 @@ def stream_order_feed(spark: SparkSession, root: str, as_of: str = "2025-01-06",
     stream = feeds.intake_stream(spark, root, "order_feed")
     feeds.start_order_feed(load_tables(spark, root), stream, state, as_of).awaitTermination()
     return feeds.recorded_feed_lines(spark, state)
+
+
+# ----------------------------------------------------------------- models
+
+
+def monthly_revenue_forecast(spark: SparkSession, root: str, horizon: int = 3) -> DataFrame:
+    return models.monthly_revenue_forecast(load_tables(spark, root), horizon)
+
+
+def customer_churn_scores(spark: SparkSession, root: str, as_of: str = "2024-12-31") -> DataFrame:
+    return models.customer_churn_scores(load_tables(spark, root), as_of)
+
+
+def product_recommendations(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return models.product_recommendations(load_tables(spark, root), k)
