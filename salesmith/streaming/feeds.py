@@ -38,8 +38,8 @@ GRACE_DAYS = 8
 def intake_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A file stream of one intake table's Parquet files under ``folder``.
 
-    Files named ``<name>.parquet`` (or inside such folders) are read as they
-    arrive, with the declared schema.
+    Files whose names start with the table name and end in ``.parquet`` are
+    read as they arrive, with the declared schema.
     """
     reader = spark.readStream.schema(schemas.INTAKE_TABLES[name]).option("pathGlobFilter", f"{name}*.parquet")
     if files_per_batch:
