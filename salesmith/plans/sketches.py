@@ -8,7 +8,8 @@
 * Heavy-hitter products come from one aggregation pass over the lines: the
   per-product counts are combined map-side (the partial state per task is
   bounded by the catalogue, not by the number of lines) and the grand total
-  comes out of the same pass as a roll-up row.
+  comes out of the same pass as a roll-up row; the small per-product result
+  is checkpointed before the threshold is applied.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmith.functions.measures import kept_strict, line_revenue, month_label
+from salesmith.session import ensure_checkpoint_dir
 from salesmith.sources.tables import SalesTables
 
 # log2 of the sketch's bucket count: 2^12 buckets, about 1.6% relative error.
@@ -62,12 +64,14 @@ def heavy_hitter_products(t: SalesTables, share: float = 0.01) -> DataFrame:
     none below it, and ``est_lines`` has no error.
     """
     lines = t.order_details.where(F.col("product_id").isNotNull())
-    counted = lines.rollup("product_id").agg(F.count(F.lit(1)).alias("lines"), F.grouping_id().alias("_g"))
-    total = counted.where(F.col("_g") == 1).select(F.lit(0).alias("_k"), F.col("lines").alias("_total"))
-    per_product = counted.where(F.col("_g") == 0).select(F.lit(0).alias("_k"), "product_id", "lines")
-    # The total is a single row: broadcasting it is bounded by construction.
-    return (
-        per_product.join(F.broadcast(total), "_k")
-        .where(F.col("lines") >= F.lit(share) * F.col("_total"))
-        .select("product_id", F.col("lines").cast("bigint").alias("est_lines"))
+    ensure_checkpoint_dir(lines.sparkSession)
+    # One pass over the lines; the result has one row per product plus the total.
+    counted = (
+        lines.rollup("product_id")
+        .agg(F.count(F.lit(1)).alias("lines"), F.grouping_id().alias("_g"))
+        .checkpoint(eager=True)
+    )
+    total = counted.where(F.col("_g") == 1).first()["lines"]
+    return counted.where((F.col("_g") == 0) & (F.col("lines") >= F.lit(share) * F.lit(total))).select(
+        "product_id", F.col("lines").cast("bigint").alias("est_lines")
     )
