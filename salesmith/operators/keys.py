@@ -3,8 +3,10 @@
 New rows get increasing keys that continue after the last key used, without a
 global window (which would run on one partition):
 
-1. range-partition the batch on the sort columns and sort within partitions;
-2. checkpoint, so partition contents stay fixed if a task is re-run;
+1. checkpoint the batch, so the range sampling and the shuffle read it once
+   instead of recomputing the plan that produced it;
+2. range-partition on the sort columns, sort within partitions and
+   checkpoint again, so partition contents stay fixed if a task is re-run;
 3. number rows inside each partition: ``monotonically_increasing_id`` holds
    the partition index in its upper bits and the row's position within the
    partition in its lower 33 bits, and the checkpoint makes both stable;
@@ -41,6 +43,7 @@ def assign_ids(
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.checkpoint(eager=True)
     ranged = rows.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by).checkpoint(eager=True)
     mid = F.monotonically_increasing_id()
     numbered = ranged.withColumns(

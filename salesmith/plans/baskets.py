@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmith.functions.measures import kept_strict
+from salesmith.session import ensure_checkpoint_dir
 from salesmith.sources.tables import SalesTables
 
 
@@ -31,7 +32,8 @@ def baskets(t: SalesTables) -> DataFrame:
 
 def market_basket_pairs(t: SalesTables, min_support: int = 20) -> DataFrame:
     """Product pairs in at least ``min_support`` baskets, with support and confidences."""
-    b = baskets(t)
+    ensure_checkpoint_dir(t.customers.sparkSession)
+    b = baskets(t).checkpoint(eager=True)
     n = b.count()
     if n == 0:
         return b.sparkSession.createDataFrame(

@@ -16,10 +16,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from salesmith.plans import reports
+from salesmith.sources import schemas
 from salesmith.sources.layout import compact, require_new, write_table, write_tables
 from salesmith.sources.tables import SalesTables, load_tables, read_table, stats_of
 
 
+def create_empty_tables(spark: SparkSession, out: str) -> SalesTables:
+    """Create the six tables empty, with their declared schemas, in a new folder.
+
+    Starting over never deletes: callers switch to the new folder, and
+    running it again simply yields another empty dataset of the same shape.
+    """
+    require_new(spark, out)
+    empty = SalesTables(*(spark.createDataFrame([], schemas.STORED_TABLES[n]) for n in SalesTables.NAMES))
+    write_tables(empty, out)
+    return load_tables(spark, out)
+
+
 def load_report(t: SalesTables) -> DataFrame:
     """Row count and key sum per stored table, as read with declared schemas."""
     return stats_of(t.items())

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from salesmith.functions import parsing as P
 from salesmith.operators.keys import assign_ids, first_flag, latest_per_key
 from salesmith.sources import schemas
+from salesmith.session import ensure_checkpoint_dir
 from salesmith.sources.tables import SalesTables
 
 FEED_HEADER_FIELDS = [
@@ -246,7 +247,8 @@ def record_sales_from_feed(t: SalesTables, feed: DataFrame, as_of, recorded: Dat
     checked = checked_feed_lines(t, feed, as_of)
     if recorded is not None:
         checked = checked.join(recorded.select("order_ref", "line_no"), ["order_ref", "line_no"], "left_anti")
-    ok = checked.where((F.size("header_errors") == 0) & (F.size("line_errors") == 0))
+    ensure_checkpoint_dir(checked.sparkSession)
+    ok = checked.where((F.size("header_errors") == 0) & (F.size("line_errors") == 0)).checkpoint(eager=True)
     orders = _order_ids(ok.select("order_ref").distinct(), t)
     lines = ok.join(orders, "order_ref")
     with_ids = assign_ids(
@@ -292,7 +294,8 @@ def insert_orders(t: SalesTables, feed: DataFrame, as_of) -> DataFrame:
 def insert_order_lines(t: SalesTables, feed: DataFrame, as_of, orders: DataFrame | None = None) -> DataFrame:
     """Valid current lines of the orders created from the feed, with new line ids."""
     orders = orders if orders is not None else insert_orders(t, feed, as_of)
-    checked = checked_feed_lines(t, feed, as_of).where(F.size("line_errors") == 0)
+    ensure_checkpoint_dir(feed.sparkSession)
+    checked = checked_feed_lines(t, feed, as_of).where(F.size("line_errors") == 0).checkpoint(eager=True)
     lines = checked.join(orders.select("order_ref", "order_id"), "order_ref")
     with_ids = assign_ids(
         lines, "order_detail_id", ["order_ref", "line_no"], last_key(t.order_details, "order_detail_id")

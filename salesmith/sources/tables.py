@@ -8,8 +8,7 @@ into nulls that the reports would then count as missing data.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields, replace
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
@@ -26,25 +25,42 @@ class SchemaMismatch(ValueError):
     """A stored file does not have the declared columns and types."""
 
 
-@dataclass(frozen=True)
 class SalesTables:
-    """The six stored tables as lazy DataFrames."""
+    """The six stored tables as lazy DataFrames.
+
+    Each table may be given as a DataFrame or as a function returning one;
+    a function runs on first use, so a job only reads (and checks) the
+    tables it touches.
+    """
 
-    customers: DataFrame
-    sales_team: DataFrame
-    products: DataFrame
-    order_headers: DataFrame
-    order_details: DataFrame
-    sales_targets: DataFrame
+    NAMES = ("customers", "sales_team", "products", "order_headers", "order_details", "sales_targets")
+
+    def __init__(self, customers, sales_team, products, order_headers, order_details, sales_targets):
+        self._frames = dict(zip(self.NAMES, (customers, sales_team, products, order_headers, order_details, sales_targets)))
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        frame = self._frames[name]
+        if callable(frame) and not isinstance(frame, DataFrame):
+            frame = frame()
+            self._frames[name] = frame
+        return frame
+
+    customers = property(lambda self: self.table("customers"))
+    sales_team = property(lambda self: self.table("sales_team"))
+    products = property(lambda self: self.table("products"))
+    order_headers = property(lambda self: self.table("order_headers"))
+    order_details = property(lambda self: self.table("order_details"))
+    sales_targets = property(lambda self: self.table("sales_targets"))
 
     def with_tables(self, **changed: DataFrame) -> "SalesTables":
-        return replace(self, **changed)
+        unknown = set(changed) - set(self.NAMES)
+        if unknown:
+            raise KeyError(f"unknown tables {sorted(unknown)}")
+        frames = {**self._frames, **changed}
+        return SalesTables(*(frames[n] for n in self.NAMES))
 
     def items(self):
-        return [(f.name, getattr(self, f.name)) for f in fields(self)]
+        return [(name, self.table(name)) for name in self.NAMES]
 
 
 def table_path(root: str, name: str) -> str:
@@ -76,7 +92,14 @@ def read_table(spark: SparkSession, root: str, name: str, path: str | None = Non
     read lazily, so filters and column pruning still reach the scan.
     """
     declared = schemas.STORED_TABLES.get(name) or schemas.INTAKE_TABLES[name]
-    df = spark.read.parquet(path or table_path(root, name))
+    location = path or table_path(root, name)
+    try:
+        df = spark.read.parquet(location)
+    except AnalysisException as exc:
+        # An existing folder without data files holds an empty table.
+        if "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+        return spark.read.schema(declared).parquet(location)
     # A table laid out by order month carries the derived partition column;
     # file statistics on order_date still skip other months' files.
     derived = [c for c in df.columns if c == DERIVED_PARTITION.get(name)]
@@ -87,8 +110,12 @@ def read_table(spark: SparkSession, root: str, name: str, path: str | None = Non
 
 
 def load_tables(spark: SparkSession, root: str) -> SalesTables:
-    """Typed scan of the six stored tables under ``root``."""
-    return SalesTables(**{name: read_table(spark, root, name) for name in schemas.STORED_TABLES})
+    """Typed scan of the six stored tables under ``root``, each read on first use."""
+
+    def loader(name: str):
+        return lambda: read_table(spark, root, name)
+
+    return SalesTables(*(loader(name) for name in SalesTables.NAMES))
 
 
 def load_intake(spark: SparkSession, root: str, name: str) -> DataFrame:

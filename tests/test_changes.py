@@ -79,3 +79,13 @@ def test_rep_updates_convert_types(spark, edge):
     assert got[2].commission_rate == Decimal("0.125") and got[2].is_active is False
     assert got[3].base_salary == Decimal("50000.00") and got[3].manager_id == 4
     assert got[4].email == "S1@x.com" and got[4].hire_date == dt.date(2020, 1, 1)
+
+
+def test_empty_dataset_round_trip(spark, scratch):
+    import os
+
+    from salesmith.plans import datasets
+
+    t = datasets.create_empty_tables(spark, os.path.join(scratch, "empty"))
+    for name, df in t.items():
+        assert df.count() == 0 and df.schema.simpleString() == schemas.STORED_TABLES[name].simpleString()
