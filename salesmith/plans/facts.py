@@ -64,3 +64,15 @@ def order_level(lines: DataFrame, keys: list[str], with_profit: bool = True) ->
     if with_profit:
         aggs.append(F.sum("profit").alias("profit_sum"))
     return lines.groupBy(*keys).agg(*aggs)
+
+
+def order_line_totals(t: SalesTables, with_profit: bool = True) -> DataFrame:
+    """One row per order id that has lines: revenue sum, count of non-null
+    revenues, units and (optionally) profit sum.
+
+    Lines are reduced map-side before the shuffle on ``order_id``, so an order
+    holding a large share of all lines never reaches a join as many rows; the
+    order headers can then be outer-joined to these totals without skew.
+    """
+    lines = priced_lines(t, with_cost=with_profit)
+    return order_level(lines, ["order_id"], with_profit=with_profit)

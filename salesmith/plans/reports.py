@@ -27,7 +27,7 @@ from salesmith.functions.measures import (
     money_sum_or_zero,
     times_rate,
 )
-from salesmith.plans.facts import order_level, priced_lines, strict_orders
+from salesmith.plans.facts import order_level, order_line_totals, priced_lines, strict_orders
 from salesmith.sources.tables import SalesTables
 
 SUMMARY_KEYS = ["year_month", "category", "country", "province"]
@@ -84,12 +84,7 @@ def sales_team_performance(t: SalesTables) -> DataFrame:
     heads = t.order_headers.where(F.col("sales_rep_id").isNotNull()).select(
         "order_id", "sales_rep_id", "customer_id", kept_lenient().alias("kept")
     )
-    facts = heads.join(priced_lines(t), "order_id", "left")
-    per_order = facts.groupBy("sales_rep_id", "order_id", "customer_id", "kept").agg(
-        F.sum("revenue").alias("rev_sum"),
-        F.count("revenue").alias("rev_n"),
-        F.sum("profit").alias("profit_sum"),
-    )
+    per_order = heads.join(order_line_totals(t), "order_id", "left")
     kept = F.col("kept")
     per_rep = per_order.groupBy("sales_rep_id").agg(
         F.count(F.lit(1)).alias("_all"),
@@ -133,14 +128,7 @@ def customer_lifetime_value(t: SalesTables) -> DataFrame:
     heads = t.order_headers.where(F.col("customer_id").isNotNull()).select(
         "order_id", "customer_id", "order_date", kept_lenient().alias("kept")
     )
-    lines = t.order_details.select("order_id", "quantity", "unit_price", "discount").withColumn(
-        "revenue", line_revenue()
-    )
-    per_order = (
-        heads.join(lines, "order_id", "left")
-        .groupBy("customer_id", "order_id", "order_date", "kept")
-        .agg(F.sum("revenue").alias("rev_sum"), F.count("revenue").alias("rev_n"))
-    )
+    per_order = heads.join(order_line_totals(t, with_profit=False), "order_id", "left")
     kept = F.col("kept")
     per_customer = per_order.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("_all"),
