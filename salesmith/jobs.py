@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmith.operators import hierarchy
-from salesmith.plans import analytics, baskets, changes, datasets, matching, models, sketches, intake, integrity, lookups, reports, targets
+from salesmith.plans import analytics, baskets, changes, datasets, matching, models, publish, sketches, intake, integrity, lookups, reports, targets
 from salesmith.session import new_folder
 from salesmith.streaming import feeds
+from salesmith.sources import layout
 from salesmith.sources.tables import load_intake, load_tables
 
 # ----------------------------------------------------------------- reports
@@ -210,9 +211,20 @@ def validate_batch(spark: SparkSession, root: str, as_of: str = "2025-01-06", mo
     return intake.validate_batch(load_intake(spark, root, "signup_batches"), t.customers, as_of, mode)
 
 
-def ingest_customer_signups(spark: SparkSession, root: str, as_of: str = "2025-01-06") -> DataFrame:
-    t = load_tables(spark, root)
-    return intake.ingest_customer_signups(t, load_intake(spark, root, "signup_batches"), as_of)
+def _store(spark: SparkSession, root: str, store: str | None) -> str:
+    """The store to append to: a laid-out copy of the tables under ``root`` unless given."""
+    if store is None:
+        store = new_folder(spark, "store")
+        layout.write_tables(load_tables(spark, root), store)
+    return store
+
+
+def ingest_customer_signups(
+    spark: SparkSession, root: str, as_of: str = "2025-01-06", store: str | None = None
+) -> DataFrame:
+    """Validate sign-ups, append accepted ones to the store's customers, quarantine the rest."""
+    signups = load_intake(spark, root, "signup_batches")
+    return publish.ingest_signups_into(spark, _store(spark, root, store), signups, as_of)
 
 
 def insert_customers(spark: SparkSession, root: str, as_of: str = "2025-01-06") -> DataFrame:
@@ -245,9 +257,12 @@ def insert_order_lines(spark: SparkSession, root: str, as_of: str = "2025-01-06"
     return intake.insert_order_lines(t, load_intake(spark, root, "order_feed"), as_of)
 
 
-def record_sales_from_feed(spark: SparkSession, root: str, as_of: str = "2025-01-06") -> DataFrame:
-    t = load_tables(spark, root)
-    return intake.record_sales_from_feed(t, load_intake(spark, root, "order_feed"), as_of)
+def record_sales_from_feed(
+    spark: SparkSession, root: str, as_of: str = "2025-01-06", store: str | None = None
+) -> DataFrame:
+    """Record accepted feed lines as orders and lines in the store, quarantine the rest."""
+    feed = load_intake(spark, root, "order_feed")
+    return publish.record_feed_into(spark, _store(spark, root, store), feed, as_of)
 
 
 # ----------------------------------------------------------------- changes

@@ -236,6 +236,22 @@ def _order_ids(accepted_refs: DataFrame, t: SalesTables) -> DataFrame:
     return assign_ids(accepted_refs, "order_id", ["order_ref"], last_key(t.order_headers, "order_id"))
 
 
+RECORDED_COLUMNS = [
+    "order_ref",
+    "line_no",
+    "order_id",
+    "order_detail_id",
+    "customer_id",
+    "sales_rep_id",
+    "order_date",
+    "order_status",
+    "product_id",
+    "quantity",
+    "unit_price",
+    "discount",
+]
+
+
 def record_sales_from_feed(t: SalesTables, feed: DataFrame, as_of, recorded: DataFrame | None = None) -> DataFrame:
     """Accepted current feed lines with new order and line ids.
 
@@ -244,6 +260,11 @@ def record_sales_from_feed(t: SalesTables, feed: DataFrame, as_of, recorded: Dat
     nothing twice.  Rejected lines are available from
     :func:`checked_feed_lines` with their rule names.
     """
+    return accepted_feed_lines(t, feed, as_of, recorded).select(*RECORDED_COLUMNS)
+
+
+def accepted_feed_lines(t: SalesTables, feed: DataFrame, as_of, recorded: DataFrame | None = None) -> DataFrame:
+    """As :func:`record_sales_from_feed`, with the payment fields the headers need."""
     checked = checked_feed_lines(t, feed, as_of)
     if recorded is not None:
         checked = checked.join(recorded.select("order_ref", "line_no"), ["order_ref", "line_no"], "left_anti")
@@ -254,20 +275,7 @@ def record_sales_from_feed(t: SalesTables, feed: DataFrame, as_of, recorded: Dat
     with_ids = assign_ids(
         lines, "order_detail_id", ["order_ref", "line_no"], last_key(t.order_details, "order_detail_id")
     )
-    return with_ids.select(
-        "order_ref",
-        "line_no",
-        "order_id",
-        "order_detail_id",
-        "customer_id",
-        "sales_rep_id",
-        "order_date",
-        "order_status",
-        "product_id",
-        "quantity",
-        "unit_price",
-        "discount",
-    )
+    return with_ids.select(*RECORDED_COLUMNS, "payment_method", "payment_status")
 
 
 def insert_orders(t: SalesTables, feed: DataFrame, as_of) -> DataFrame:

@@ -121,3 +121,20 @@ def compact(spark: SparkSession, src: str, dst: str, target_bytes: int, partitio
         writer = df.repartition(n, *partition_by).write.mode("errorifexists").partitionBy(*partition_by)
     writer.parquet(dst)
     return n
+
+
+def append_table(name: str, df: DataFrame, store: str) -> None:
+    """Append rows to a stored table folder as new files, laid out like the rest.
+
+    Appending adds files and never rewrites existing ones, so readers of the
+    folder see the old rows plus the new ones once the write commits.
+    """
+    writer = df.select(*schemas.STORED_TABLES[name].fieldNames())
+    if name == "order_headers":
+        writer = writer.withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
+    out = writer.write.mode("append")
+    for col in BLOOM_COLUMNS.get(name, []):
+        out = out.option(f"parquet.bloom.filter.enabled#{col}", "true")
+    if name in PARTITION_COLUMNS:
+        out = out.partitionBy(PARTITION_COLUMNS[name])
+    out.parquet(table_path(store, name))
