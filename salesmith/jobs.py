@@ -473,3 +473,14 @@ def customer_churn_scores(spark: SparkSession, root: str, as_of: str = "2024-12-
 
 def product_recommendations(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return models.product_recommendations(load_tables(spark, root), k)
+
+
+# ----------------------------------------------------------------- further reports
+
+
+def monthly_commission_statement(spark: SparkSession, root: str) -> DataFrame:
+    return reports.monthly_commission_statement(load_tables(spark, root))
+
+
+def customer_segment_sales(spark: SparkSession, root: str, grain: str = "quarter") -> DataFrame:
+    return reports.customer_segment_sales(load_tables(spark, root), grain)

@@ -455,3 +455,55 @@ def rep_category_pivot(t: SalesTables) -> DataFrame:
     cells.append(money_sum_or_zero(F.when(~known, F.col("revenue"))).alias("no_product"))
     return facts.groupBy("sales_rep_id").agg(*cells)
 
+
+
+def monthly_commission_statement(t: SalesTables) -> DataFrame:
+    """Per rep and month: revenue from non-cancelled orders and the commission on it.
+
+    The payroll view of commissions: one row per known rep and order month
+    with sales, the rep's rate and revenue × rate.  Lines are summed per rep
+    and month before the (small) rep table joins.
+    """
+    heads = t.order_headers.where(
+        kept_strict() & F.col("sales_rep_id").isNotNull() & F.col("order_date").isNotNull()
+    ).select("order_id", "sales_rep_id", month_label("order_date").alias("month"))
+    lines = t.order_details.select("order_id", "quantity", "unit_price", "discount")
+    per_month = (
+        lines.join(heads, "order_id")
+        .groupBy("sales_rep_id", "month")
+        .agg(money_sum_or_zero(line_revenue()).alias("revenue"))
+    )
+    reps = t.sales_team.select("sales_rep_id", "commission_rate")
+    return per_month.join(reps, "sales_rep_id").select(
+        "sales_rep_id",
+        "month",
+        "revenue",
+        "commission_rate",
+        times_rate(F.col("revenue"), F.col("commission_rate"), 9).alias("commission"),
+    )
+
+
+def customer_segment_sales(t: SalesTables, grain: str = "quarter") -> DataFrame:
+    """Sales, orders and ordering customers per customer type and period.
+
+    Customer types are taken as stored; orders of unknown customers fall in
+    the null type.  Lines are collapsed per order before the customer join.
+    """
+    if grain not in GRAINS:
+        raise ValueError(f"grain must be one of {sorted(GRAINS)}, not {grain!r}")
+    heads = strict_orders(
+        t, "customer_id", F.date_trunc(grain, "order_date").cast("date").alias("period_start")
+    )
+    per_order = order_level(
+        t.order_details.select("order_id", "quantity", "unit_price", "discount")
+        .withColumn("revenue", line_revenue())
+        .join(heads, "order_id"),
+        ["period_start", "order_id", "customer_id"],
+        with_profit=False,
+    )
+    typed = per_order.join(t.customers.select("customer_id", "customer_type"), "customer_id", "left")
+    return typed.groupBy("customer_type", "period_start").agg(
+        money_sum(F.col("rev_sum")).alias("total_sales"),
+        F.count(F.lit(1)).alias("order_count"),
+        F.count_distinct("customer_id").alias("customer_count"),
+    )
