@@ -270,8 +270,17 @@ def _touched_schema() -> StructType:
     return StructType([schemas.ORDER_FEED["order_ref"]])
 
 
+FEED_BUCKETS = 64
+
+
+def _marks_schema() -> StructType:
+    from pyspark.sql.types import LongType, StructField
+
+    return StructType([StructField("last_order_id", LongType()), StructField("last_detail_id", LongType())])
+
+
 def _latest_touch(spark: SparkSession, state: str) -> DataFrame:
-    touched = ledger.committed_rows(spark, state, "touched", _touched_schema())
+    touched = ledger.committed_rows(spark, state, "touched", _touched_schema(), bucketed=True)
     return touched.groupBy("order_ref").agg(F.max("batch_id").alias("batch_id"))
 
 
@@ -281,7 +290,8 @@ def order_feed_handler(t: SalesTables, state: str, as_of):
     New messages are logged; every order they touch is re-validated over all
     of its logged messages, so a correction replaces the line it corrects.
     Order and line ids, once given, are kept; new ones continue after the
-    largest id stored or given.
+    largest id stored or given (kept per batch as high-water marks).  Logs
+    are bucketed by order_ref and a batch reads only its orders' buckets.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -290,35 +300,47 @@ def order_feed_handler(t: SalesTables, state: str, as_of):
             return
         ensure_checkpoint_dir(spark)
         attempt = ledger.new_attempt()
-        log = ledger.committed_rows(spark, state, "messages", schemas.ORDER_FEED).drop("batch_id", "attempt")
-        fresh = intake.distinct_messages(batch).join(log.select("feed_line_id"), "feed_line_id", "left_anti")
-        fresh = fresh.checkpoint(eager=True)
+        incoming = intake.distinct_messages(batch).checkpoint(eager=True)
+        # At most FEED_BUCKETS numbers come back to the driver.
+        buckets = [r[0] for r in incoming.select(ledger.bucket_of("order_ref", FEED_BUCKETS)).distinct().collect()]
+        log = ledger.committed_rows(spark, state, "messages", schemas.ORDER_FEED, True, buckets).drop(
+            "batch_id", "attempt", "bucket"
+        )
+        fresh = incoming.join(log.select("feed_line_id"), "feed_line_id", "left_anti").checkpoint(eager=True)
         refs = fresh.select("order_ref").distinct()
         messages = log.join(refs, "order_ref", "left_semi").unionByName(fresh)
         checked = intake.checked_feed_lines(t, messages, as_of)
         ok = checked.where((F.size("header_errors") == 0) & (F.size("line_errors") == 0))
 
-        recorded = ledger.committed_rows(spark, state, "recorded", _recorded_schema())
-        known_orders = recorded.select("order_ref", "order_id").distinct()
-        known_lines = recorded.select("order_ref", "line_no", "order_detail_id").distinct()
-        last_order = max(intake.last_key(t.order_headers, "order_id"), intake.last_key(recorded, "order_id"))
-        last_line = max(intake.last_key(t.order_details, "order_detail_id"), intake.last_key(recorded, "order_detail_id"))
+        recorded = ledger.committed_rows(spark, state, "recorded", _recorded_schema(), True, buckets)
+        known = recorded.join(refs, "order_ref", "left_semi")
+        known_orders = known.select("order_ref", "order_id").dropDuplicates(["order_ref"])
+        known_lines = known.select("order_ref", "line_no", "order_detail_id").dropDuplicates(["order_ref", "line_no"])
+        marks = ledger.committed_rows(spark, state, "marks", _marks_schema()).agg(
+            F.max("last_order_id"), F.max("last_detail_id")
+        ).first()
+        last_order = max(intake.last_key(t.order_headers, "order_id"), marks[0] or 0)
+        last_line = max(intake.last_key(t.order_details, "order_detail_id"), marks[1] or 0)
 
         ok_refs = ok.select("order_ref").distinct()
-        have = ok_refs.join(known_orders.dropDuplicates(["order_ref"]), "order_ref")
+        have = ok_refs.join(known_orders, "order_ref")
         new_refs = assign_ids(ok_refs.join(have.select("order_ref"), "order_ref", "left_anti"), "order_id", ["order_ref"], last_order)
         order_ids = have.unionByName(new_refs)
         lines = ok.join(order_ids, "order_ref")
-        have_lines = lines.join(known_lines.dropDuplicates(["order_ref", "line_no"]), ["order_ref", "line_no"])
+        have_lines = lines.join(known_lines, ["order_ref", "line_no"])
         new_lines = assign_ids(
             lines.join(have_lines.select("order_ref", "line_no"), ["order_ref", "line_no"], "left_anti"),
             "order_detail_id",
             ["order_ref", "line_no"],
             last_line,
         )
-        out = have_lines.select(*RECORDED_OUT).unionByName(new_lines.select(*RECORDED_OUT))
-        ledger.write_part(fresh, state, "messages", batch_id, attempt)
-        ledger.write_part(out, state, "recorded", batch_id, attempt)
+        out = have_lines.select(*RECORDED_OUT).unionByName(new_lines.select(*RECORDED_OUT)).checkpoint(eager=True)
+        high = out.agg(F.max("order_id"), F.max("order_detail_id")).first()
+        mark = spark.createDataFrame(
+            [(max(last_order, high[0] or 0), max(last_line, high[1] or 0))], _marks_schema()
+        )
+        ledger.write_part(fresh, state, "messages", batch_id, attempt, "order_ref", FEED_BUCKETS)
+        ledger.write_part(out, state, "recorded", batch_id, attempt, "order_ref", FEED_BUCKETS)
         ledger.write_part(
             checked.where((F.size("header_errors") > 0) | (F.size("line_errors") > 0)).select(
                 "order_ref", "line_no", "feed_line_id", "header_errors", "line_errors"
@@ -328,7 +350,8 @@ def order_feed_handler(t: SalesTables, state: str, as_of):
             batch_id,
             attempt,
         )
-        ledger.write_part(refs, state, "touched", batch_id, attempt)
+        ledger.write_part(refs, state, "touched", batch_id, attempt, "order_ref", FEED_BUCKETS)
+        ledger.write_part(mark, state, "marks", batch_id, attempt)
         ledger.commit(spark, state, batch_id, attempt)
 
     return handle
@@ -346,5 +369,5 @@ def start_order_feed(t: SalesTables, feed: DataFrame, state: str, as_of) -> Stre
 
 def recorded_feed_lines(spark: SparkSession, state: str) -> DataFrame:
     """Accepted current feed lines so far: each order as of its latest re-validation."""
-    recorded = ledger.committed_rows(spark, state, "recorded", _recorded_schema())
+    recorded = ledger.committed_rows(spark, state, "recorded", _recorded_schema(), bucketed=True)
     return recorded.join(_latest_touch(spark, state), ["order_ref", "batch_id"], "left_semi").select(*RECORDED_OUT)

@@ -1,8 +1,10 @@
 """Exactly-once output for ``foreachBatch`` streams.
 
 A micro-batch may run again after a failure or restart.  Each batch writes
-its rows to a folder named for the batch and a fresh attempt id, and only
-then records a commit marker for that (batch, attempt).  Readers take, per
+its rows to ``<kind>/batch_id=<n>/attempt=<id>`` and only then records a
+commit marker for that (batch, attempt).  Kinds that are looked up by key
+are further split into hash buckets of that key, so a batch reads only the
+buckets its keys fall in.  Readers take, per
 batch, the committed attempt with the smallest id; a batch that already has
 a commit is skipped when it runs again.  Nothing is ever deleted or
 overwritten, so a crash at any point leaves either no commit (the batch is
@@ -15,7 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from salesmith.sources.layout import path_exists
 
@@ -43,12 +45,22 @@ def is_committed(spark: SparkSession, base: str, batch_id: int) -> bool:
     return committed_batches(spark, base).where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
 
-def write_part(df: DataFrame, base: str, kind: str, batch_id: int, attempt: str) -> None:
-    """Write one batch's rows of ``kind``, tagged with batch and attempt."""
-    out = f"{base.rstrip('/')}/{kind}/b{batch_id}-{attempt}"
-    df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("attempt", F.lit(attempt)).write.mode(
-        "errorifexists"
-    ).parquet(out)
+def bucket_of(col: str, buckets: int):
+    """Stable hash bucket of a key column."""
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def write_part(
+    df: DataFrame, base: str, kind: str, batch_id: int, attempt: str, bucket_by: str | None = None, buckets: int = 64
+) -> None:
+    """Write one batch's rows of ``kind``, optionally split into key buckets."""
+    out = f"{base.rstrip('/')}/{kind}/batch_id={batch_id}/attempt={attempt}"
+    if bucket_by:
+        df.withColumn("bucket", bucket_of(bucket_by, buckets)).write.mode("errorifexists").partitionBy(
+            "bucket"
+        ).parquet(out)
+    else:
+        df.write.mode("errorifexists").parquet(out)
 
 
 def commit(spark: SparkSession, base: str, batch_id: int, attempt: str) -> None:
@@ -56,11 +68,27 @@ def commit(spark: SparkSession, base: str, batch_id: int, attempt: str) -> None:
     mark.coalesce(1).write.mode("errorifexists").json(f"{_commits_path(base)}/b{batch_id}-{attempt}")
 
 
-def committed_rows(spark: SparkSession, base: str, kind: str, schema: StructType) -> DataFrame:
-    """Rows of ``kind`` from committed attempts only, with their batch_id."""
-    full = StructType(schema.fields + [StructField("batch_id", LongType()), StructField("attempt", StringType())])
+def committed_rows(
+    spark: SparkSession,
+    base: str,
+    kind: str,
+    schema: StructType,
+    bucketed: bool = False,
+    only_buckets: list[int] | None = None,
+) -> DataFrame:
+    """Rows of ``kind`` from committed attempts only, with their batch_id.
+
+    For a bucketed kind, ``only_buckets`` restricts the read to those bucket
+    folders (partition pruning).
+    """
+    extra = [StructField("batch_id", LongType()), StructField("attempt", StringType())]
+    if bucketed:
+        extra.append(StructField("bucket", IntegerType()))
+    full = StructType(schema.fields + extra)
     path = f"{base.rstrip('/')}/{kind}"
     if not path_exists(spark, path):
         return spark.createDataFrame([], full)
-    rows = spark.read.schema(full).option("recursiveFileLookup", "true").parquet(path)
+    rows = spark.read.schema(full).option("basePath", path).parquet(path)
+    if bucketed and only_buckets is not None:
+        rows = rows.where(F.col("bucket").isin(only_buckets))
     return rows.join(committed_batches(spark, base), ["batch_id", "attempt"], "left_semi")
