@@ -16,7 +16,7 @@ from salesmith.plans import analytics, baskets, changes, datasets, matching, mod
 from salesmith.session import new_folder
 from salesmith.streaming import feeds
 from salesmith.sources import layout
-from salesmith.sources.tables import load_intake, load_tables
+from salesmith.sources.tables import last_key, load_intake, load_tables
 
 # ----------------------------------------------------------------- reports
 
@@ -202,7 +202,7 @@ def apply_defaults(spark: SparkSession, root: str, as_of: str = "2025-01-06") ->
 def assign_ids(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     return intake.assign_signup_ids(
-        load_intake(spark, root, "signup_batches"), intake.last_key(t.customers, "customer_id")
+        load_intake(spark, root, "signup_batches"), last_key(t, "customers")
     )
 
 

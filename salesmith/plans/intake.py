@@ -23,7 +23,7 @@ from salesmith.functions import parsing as P
 from salesmith.operators.keys import assign_ids, first_flag, latest_per_key
 from salesmith.sources import schemas
 from salesmith.session import ensure_checkpoint_dir
-from salesmith.sources.tables import SalesTables
+from salesmith.sources.tables import SalesTables, last_key
 
 FEED_HEADER_FIELDS = [
     "customer_id",
@@ -41,8 +41,8 @@ def _date(as_of: str | dt.date) -> Column:
     return F.lit(str(as_of)).cast("date")
 
 
-def last_key(df: DataFrame, key: str) -> int:
-    """The largest key stored (0 for an empty table): one number to the driver."""
+def max_key(df: DataFrame, key: str) -> int:
+    """The largest value of a key column (0 when empty): one number to the driver."""
     value = df.agg(F.max(key)).first()[0]
     return int(value or 0)
 
@@ -233,7 +233,7 @@ def checked_feed_lines(t: SalesTables, feed: DataFrame, as_of) -> DataFrame:
 
 
 def _order_ids(accepted_refs: DataFrame, t: SalesTables) -> DataFrame:
-    return assign_ids(accepted_refs, "order_id", ["order_ref"], last_key(t.order_headers, "order_id"))
+    return assign_ids(accepted_refs, "order_id", ["order_ref"], last_key(t, "order_headers"))
 
 
 RECORDED_COLUMNS = [
@@ -273,7 +273,7 @@ def accepted_feed_lines(t: SalesTables, feed: DataFrame, as_of, recorded: DataFr
     orders = _order_ids(ok.select("order_ref").distinct(), t)
     lines = ok.join(orders, "order_ref")
     with_ids = assign_ids(
-        lines, "order_detail_id", ["order_ref", "line_no"], last_key(t.order_details, "order_detail_id")
+        lines, "order_detail_id", ["order_ref", "line_no"], last_key(t, "order_details")
     )
     return with_ids.select(*RECORDED_COLUMNS, "payment_method", "payment_status")
 
@@ -306,7 +306,7 @@ def insert_order_lines(t: SalesTables, feed: DataFrame, as_of, orders: DataFrame
     checked = checked_feed_lines(t, feed, as_of).where(F.size("line_errors") == 0).checkpoint(eager=True)
     lines = checked.join(orders.select("order_ref", "order_id"), "order_ref")
     with_ids = assign_ids(
-        lines, "order_detail_id", ["order_ref", "line_no"], last_key(t.order_details, "order_detail_id")
+        lines, "order_detail_id", ["order_ref", "line_no"], last_key(t, "order_details")
     )
     return with_ids.select(
         "order_ref", "line_no", "order_id", "order_detail_id", "product_id", "quantity", "unit_price", "discount"
@@ -387,7 +387,7 @@ def ingest_customer_signups(t: SalesTables, signups: DataFrame, as_of) -> DataFr
     """Accepted sign-ups as new customers: new ids after the last stored id, values as sent."""
     checked = validate_signups(signups, t.customers, as_of).where(F.col("accepted"))
     with_ids = assign_ids(
-        checked, "customer_id", ["received_at", "signup_id"], last_key(t.customers, "customer_id")
+        checked, "customer_id", ["received_at", "signup_id"], last_key(t, "customers")
     )
     return with_ids.select(
         "signup_id",
@@ -436,7 +436,7 @@ def append_rows(t: SalesTables, table: str, rows: DataFrame, order_by: list[str]
     checked = _table_flags(t, table, ordered)
     accepted = checked.where(F.size("errors") == 0)
     rejected = checked.where(F.size("errors") > 0).select(*rows.columns, "errors")
-    with_ids = assign_ids(accepted, key, ["_order"], last_key(t.table(table), key))
+    with_ids = assign_ids(accepted, key, ["_order"], last_key(t, table))
     stored = t.table(table)
     return stored.unionByName(with_ids.select(*stored.columns)), rejected
 

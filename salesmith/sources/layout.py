@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmith.sources import schemas
-from salesmith.sources.tables import SalesTables, table_path
+from salesmith.sources.tables import LAST_IDS, SalesTables, last_key, table_path
 
 PARTITION_COLUMNS = {"order_headers": "order_month"}
 
@@ -99,12 +99,19 @@ def write_table(name: str, df: DataFrame, path: str, partitions: int | None = No
 
 
 def write_tables(t: SalesTables, root: str, names: list[str] | None = None) -> None:
-    """Write the bundle's tables (all six by default) under a new folder."""
+    """Write the bundle's tables (all six by default) under a new folder.
+
+    The last key used per table (stored maximum or the bundle's recorded
+    last id, whichever is larger) is written beside them as ``_last_ids``, so
+    keys freed by deletes are not given out again.
+    """
     spark = t.customers.sparkSession
     require_new(spark, root)
-    for name, df in t.items():
-        if names is None or name in names:
-            write_table(name, df, table_path(root, name))
+    written = [name for name, _ in t.items() if names is None or name in names]
+    for name in written:
+        write_table(name, t.table(name), table_path(root, name))
+    ids = [(name, last_key(t, name)) for name in written]
+    spark.createDataFrame(ids, "table_name string, last_id long").coalesce(1).write.json(f"{root.rstrip('/')}/{LAST_IDS}")
 
 
 def compact(spark: SparkSession, src: str, dst: str, target_bytes: int, partition_by: list[str] | None = None) -> int:

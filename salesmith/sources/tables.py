@@ -30,13 +30,18 @@ class SalesTables:
 
     Each table may be given as a DataFrame or as a function returning one;
     a function runs on first use, so a job only reads (and checks) the
-    tables it touches.
+    tables it touches.  ``last_ids`` holds, per table, the largest key ever
+    given out, which may exceed every stored key after deletes; new keys
+    continue after it so keys are never reused.
     """
 
     NAMES = ("customers", "sales_team", "products", "order_headers", "order_details", "sales_targets")
 
-    def __init__(self, customers, sales_team, products, order_headers, order_details, sales_targets):
+    def __init__(
+        self, customers, sales_team, products, order_headers, order_details, sales_targets, last_ids=None
+    ):
         self._frames = dict(zip(self.NAMES, (customers, sales_team, products, order_headers, order_details, sales_targets)))
+        self.last_ids: dict[str, int] = dict(last_ids or {})
 
     def table(self, name: str) -> DataFrame:
         frame = self._frames[name]
@@ -57,7 +62,7 @@ class SalesTables:
         if unknown:
             raise KeyError(f"unknown tables {sorted(unknown)}")
         frames = {**self._frames, **changed}
-        return SalesTables(*(frames[n] for n in self.NAMES))
+        return SalesTables(*(frames[n] for n in self.NAMES), last_ids=self.last_ids)
 
     def items(self):
         return [(name, self.table(name)) for name in self.NAMES]
@@ -109,13 +114,33 @@ def read_table(spark: SparkSession, root: str, name: str, path: str | None = Non
     return df
 
 
+LAST_IDS = "_last_ids"
+
+
+def read_last_ids(spark: SparkSession, root: str) -> dict[str, int]:
+    """The last keys given out per table, if the folder records them."""
+    path = f"{root.rstrip('/')}/{LAST_IDS}"
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return {}
+    return {r["table_name"]: int(r["last_id"]) for r in spark.read.json(path).collect()}
+
+
 def load_tables(spark: SparkSession, root: str) -> SalesTables:
     """Typed scan of the six stored tables under ``root``, each read on first use."""
 
     def loader(name: str):
         return lambda: read_table(spark, root, name)
 
-    return SalesTables(*(loader(name) for name in SalesTables.NAMES))
+    return SalesTables(*(loader(name) for name in SalesTables.NAMES), last_ids=read_last_ids(spark, root))
+
+
+def last_key(t: SalesTables, name: str) -> int:
+    """The largest key used so far in a table: stored keys and recorded last ids."""
+    key = schemas.KEYS[name]
+    stored = t.table(name).agg(F.max(key)).first()[0]
+    return max(int(stored or 0), int(t.last_ids.get(name, 0)))
 
 
 def load_intake(spark: SparkSession, root: str, name: str) -> DataFrame:

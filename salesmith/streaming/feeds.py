@@ -29,7 +29,7 @@ from salesmith.operators.keys import assign_ids, latest_per_key
 from salesmith.plans import intake
 from salesmith.session import ensure_checkpoint_dir
 from salesmith.sources import schemas
-from salesmith.sources.tables import SalesTables
+from salesmith.sources.tables import SalesTables, last_key
 from salesmith.streaming import ledger
 
 GRACE_DAYS = 8
@@ -188,8 +188,8 @@ def signup_batch_handler(t: SalesTables, state: str, as_of):
         checked = intake.validate_signups(fresh, known, as_of)
         ok = checked.where(F.col("accepted"))
         last = max(
-            intake.last_key(t.customers, "customer_id"),
-            intake.last_key(accepted_before, "customer_id"),
+            last_key(t, "customers"),
+            intake.max_key(accepted_before, "customer_id"),
         )
         with_ids = assign_ids(ok, "customer_id", ["received_at", "signup_id"], last)
         out = with_ids.select(
@@ -319,8 +319,8 @@ def order_feed_handler(t: SalesTables, state: str, as_of):
         marks = ledger.committed_rows(spark, state, "marks", _marks_schema()).agg(
             F.max("last_order_id"), F.max("last_detail_id")
         ).first()
-        last_order = max(intake.last_key(t.order_headers, "order_id"), marks[0] or 0)
-        last_line = max(intake.last_key(t.order_details, "order_detail_id"), marks[1] or 0)
+        last_order = max(last_key(t, "order_headers"), marks[0] or 0)
+        last_line = max(last_key(t, "order_details"), marks[1] or 0)
 
         ok_refs = ok.select("order_ref").distinct()
         have = ok_refs.join(known_orders, "order_ref")

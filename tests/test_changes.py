@@ -89,3 +89,25 @@ def test_empty_dataset_round_trip(spark, scratch):
     t = datasets.create_empty_tables(spark, os.path.join(scratch, "empty"))
     for name, df in t.items():
         assert df.count() == 0 and df.schema.simpleString() == schemas.STORED_TABLES[name].simpleString()
+
+
+def test_deleted_keys_are_not_given_out_again(spark, edge, scratch):
+    import os
+
+    from salesmith.plans import intake
+    from salesmith.sources.layout import write_tables
+    from salesmith.sources.tables import load_tables
+
+    r = req(spark, [(1, T, "customer", "delete", 4, None, None, None, None, None, None)])
+    after = changes.delete_customers(edge, r)
+    out = os.path.join(scratch, "after-delete")
+    write_tables(after, out)
+    reloaded = load_tables(spark, out)
+    assert reloaded.customers.agg({"customer_id": "max"}).first()[0] == 3
+    # Made-up sign-up for the test.
+    signup = spark.createDataFrame(
+        [(1, T, "New Co", None, "new@x.com", None, None, None, None, "1", "Canada", "SMB", "2025-01-01", "Active", [])],
+        schemas.SIGNUP_BATCHES,
+    )
+    new = intake.ingest_customer_signups(reloaded, signup, "2025-01-06").collect()
+    assert [row.customer_id for row in new] == [5]
