@@ -153,12 +153,12 @@ def _header_checks(lines: DataFrame, t: SalesTables, as_of) -> DataFrame:
     )
 
 
-def _present(raw: str) -> Column:
+def present(raw: str) -> Column:
+    """A raw field holds a value once trimmed."""
     return P.clean(raw).isNotNull()
 
 
 def _header_flags() -> list[tuple[str, Column]]:
-    present = _present
     return [
         ("customer_id", present("h_customer_id") & F.col("_cust_ok").isNull()),
         ("sales_rep_id", present("h_sales_rep_id") & F.col("_rep_ok").isNull()),

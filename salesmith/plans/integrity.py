@@ -21,7 +21,7 @@ VIOLATION_COLUMNS = ["table_name", "row_key", "rule", "column_name", "value"]
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    return reduce(lambda a, b: a.unionByName(b), parts).select(*VIOLATION_COLUMNS)
 
 
 def _as_text(c: Column) -> Column:

@@ -13,13 +13,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app_name: str = "salesmith", **conf: str) -> SparkSession:
+def build_session(
+    master: str = "local[*]", app_name: str = "salesmith", conf: dict[str, str] | None = None
+) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
-    time, and splits skewed join partitions (one reseller places ~3% of all
-    orders and one product is on ~10% of all lines).  The session time zone is
-    UTC so dates and timestamps never shift.
+    time, and splits skewed join partitions (a single large account or a
+    best-selling product can hold a large share of all rows).  The session
+    time zone is UTC so dates and timestamps never shift.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -30,8 +32,8 @@ def build_session(master: str = "local[*]", app_name: str = "salesmith", **conf:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
     )
-    for key, value in conf.items():
-        builder = builder.config(key.replace("__", "."), value)
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 

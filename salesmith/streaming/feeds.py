@@ -21,7 +21,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from salesmith.functions import parsing as P
 from salesmith.functions.measures import line_revenue, money_sum_or_zero
@@ -65,22 +74,20 @@ def _typed_feed(feed: DataFrame) -> DataFrame:
     )
 
 
-LINE_SCHEMA = StructType.fromJson(
-    {
-        "type": "struct",
-        "fields": [
-            {"name": "feed_line_id", "type": "long", "nullable": True, "metadata": {}},
-            {"name": "received_at", "type": "timestamp_ntz", "nullable": True, "metadata": {}},
-            {"name": "order_ref", "type": "string", "nullable": True, "metadata": {}},
-            {"name": "line_no", "type": "integer", "nullable": True, "metadata": {}},
-            {"name": "status", "type": "string", "nullable": True, "metadata": {}},
-            {"name": "order_date", "type": "date", "nullable": True, "metadata": {}},
-            {"name": "product_id", "type": "long", "nullable": True, "metadata": {}},
-            {"name": "quantity", "type": "integer", "nullable": True, "metadata": {}},
-            {"name": "unit_price", "type": "decimal(10,2)", "nullable": True, "metadata": {}},
-            {"name": "discount", "type": "decimal(5,2)", "nullable": True, "metadata": {}},
-        ],
-    }
+# In-time feed lines as kept by the daily sales stream.
+LINE_SCHEMA = StructType(
+    [
+        StructField("feed_line_id", LongType()),
+        StructField("received_at", TimestampNTZType()),
+        StructField("order_ref", StringType()),
+        StructField("line_no", IntegerType()),
+        StructField("status", StringType()),
+        StructField("order_date", DateType()),
+        StructField("product_id", LongType()),
+        StructField("quantity", IntegerType()),
+        StructField("unit_price", DecimalType(10, 2)),
+        StructField("discount", DecimalType(5, 2)),
+    ]
 )
 
 
@@ -247,8 +254,6 @@ RECORDED_OUT = [
 
 
 def _recorded_schema() -> StructType:
-    from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, StringType, StructField
-
     types = {
         "order_ref": StringType(),
         "line_no": IntegerType(),
@@ -274,8 +279,6 @@ FEED_BUCKETS = 64
 
 
 def _marks_schema() -> StructType:
-    from pyspark.sql.types import LongType, StructField
-
     return StructType([StructField("last_order_id", LongType()), StructField("last_detail_id", LongType())])
 
 
