@@ -209,8 +209,9 @@ def all_violations(t: SalesTables) -> DataFrame:
 
 def data_quality_scorecard(t: SalesTables) -> DataFrame:
     """Violations, distinct rows affected and table size per table, rule and column."""
-    counts = _union(
-        [df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("table_rows")) for name, df in t.items()]
+    counts = reduce(
+        lambda a, b: a.unionByName(b),
+        [df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("table_rows")) for name, df in t.items()],
     )
     scored = all_violations(t).groupBy("table_name", "rule", "column_name").agg(
         F.count(F.lit(1)).alias("violations"),
