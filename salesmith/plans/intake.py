@@ -41,12 +41,6 @@ def _date(as_of: str | dt.date) -> Column:
     return F.lit(str(as_of)).cast("date")
 
 
-def max_key(df: DataFrame, key: str) -> int:
-    """The largest value of a key column (0 when empty): one number to the driver."""
-    value = df.agg(F.max(key)).first()[0]
-    return int(value or 0)
-
-
 def _errors(flags: list[tuple[str, Column]]) -> Column:
     return F.array_sort(P.names_of_failures(flags))
 

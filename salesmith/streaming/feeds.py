@@ -176,28 +176,46 @@ def _accepted_schema() -> StructType:
 
 
 def _seen_schema() -> StructType:
-    return StructType([schemas.SIGNUP_BATCHES["signup_id"], schemas.SIGNUP_BATCHES["email"]])
+    return StructType(
+        [schemas.SIGNUP_BATCHES["signup_id"], schemas.SIGNUP_BATCHES["email"], StructField("email_key", StringType())]
+    )
+
+
+def _id_mark_schema() -> StructType:
+    return StructType([StructField("last_customer_id", LongType())])
+
+
+SIGNUP_BUCKETS = 64
 
 
 def signup_batch_handler(t: SalesTables, state: str, as_of):
-    """The ``foreachBatch`` function for sign-up ingest."""
+    """The ``foreachBatch`` function for sign-up ingest.
+
+    Sign-ups seen in earlier batches (accepted or not) are kept bucketed by
+    email key; a batch reads only the buckets of its own emails, both to drop
+    resent sign-ups and to reject emails used before.  New ids continue after
+    the largest stored id and the high-water mark of earlier batches.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if ledger.is_committed(spark, state, batch_id):
             return
+        ensure_checkpoint_dir(spark)
         attempt = ledger.new_attempt()
-        seen = ledger.committed_rows(spark, state, "seen", _seen_schema())
-        accepted_before = ledger.committed_rows(spark, state, "accepted", _accepted_schema())
-        fresh = intake.distinct_signups(batch).join(seen.select("signup_id"), "signup_id", "left_anti")
+        incoming = intake.distinct_signups(batch).withColumn("email_key", P.email_key("email")).checkpoint(eager=True)
+        # At most SIGNUP_BUCKETS numbers come back to the driver.
+        buckets = [
+            r[0] for r in incoming.select(ledger.bucket_of("email_key", SIGNUP_BUCKETS)).distinct().collect()
+        ]
+        seen = ledger.committed_rows(spark, state, "seen", _seen_schema(), True, buckets)
+        fresh = incoming.join(seen.select("signup_id"), "signup_id", "left_anti").drop("email_key")
         # Earlier emails, accepted or not, block later sign-ups like stored ones do.
         known = t.customers.select("email").unionByName(seen.select("email"))
         checked = intake.validate_signups(fresh, known, as_of)
         ok = checked.where(F.col("accepted"))
-        last = max(
-            last_key(t, "customers"),
-            intake.max_key(accepted_before, "customer_id"),
-        )
+        mark = ledger.committed_rows(spark, state, "marks", _id_mark_schema()).agg(F.max("last_customer_id")).first()[0]
+        last = max(last_key(t, "customers"), mark or 0)
         with_ids = assign_ids(ok, "customer_id", ["received_at", "signup_id"], last)
         out = with_ids.select(
             *[
@@ -205,7 +223,8 @@ def signup_batch_handler(t: SalesTables, state: str, as_of):
                 for c in SIGNUP_OUT
             ],
             "received_at",
-        )
+        ).checkpoint(eager=True)
+        high = out.agg(F.max("customer_id")).first()[0]
         ledger.write_part(out, state, "accepted", batch_id, attempt)
         ledger.write_part(
             checked.where(~F.col("accepted")).select("signup_id", "received_at", "email", "errors"),
@@ -214,7 +233,18 @@ def signup_batch_handler(t: SalesTables, state: str, as_of):
             batch_id,
             attempt,
         )
-        ledger.write_part(fresh.select("signup_id", "email"), state, "seen", batch_id, attempt)
+        ledger.write_part(
+            fresh.select("signup_id", "email", P.email_key("email").alias("email_key")),
+            state,
+            "seen",
+            batch_id,
+            attempt,
+            "email_key",
+            SIGNUP_BUCKETS,
+        )
+        ledger.write_part(
+            spark.createDataFrame([(max(last, high or 0),)], _id_mark_schema()), state, "marks", batch_id, attempt
+        )
         ledger.commit(spark, state, batch_id, attempt)
 
     return handle
