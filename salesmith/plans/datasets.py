@@ -21,7 +21,7 @@ from salesmith.sources.layout import compact, require_new, write_table, write_ta
 from salesmith.sources.tables import SalesTables, load_tables, read_table, stats_of
 
 
-def create_empty_tables(spark: SparkSession, out: str) -> SalesTables:
+def reset_dataset(spark: SparkSession, out: str) -> SalesTables:
     """Create the six tables empty, with their declared schemas, in a new folder.
 
     Starting over never deletes: callers switch to the new folder, and

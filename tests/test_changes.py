@@ -86,7 +86,7 @@ def test_empty_dataset_round_trip(spark, scratch):
 
     from salesmith.plans import datasets
 
-    t = datasets.create_empty_tables(spark, os.path.join(scratch, "empty"))
+    t = datasets.reset_dataset(spark, os.path.join(scratch, "empty"))
     for name, df in t.items():
         assert df.count() == 0 and df.schema.simpleString() == schemas.STORED_TABLES[name].simpleString()
 
