@@ -317,8 +317,13 @@ def delete_products(spark: SparkSession, root: str, out: str | None = None) -> D
 
 
 def apply_change_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    after = changes.apply_change_requests(load_tables(spark, root), _changes(spark, root))
-    return _write_changed(spark, after, [name for name, _ in after.items()], out)
+    """Apply the whole change queue, write the six tables, keep unknown requests aside."""
+    queue = _changes(spark, root)
+    after = changes.apply_change_requests(load_tables(spark, root), queue)
+    out = out or new_folder(spark, "tables")
+    stats = _write_changed(spark, after, [name for name, _ in after.items()], out)
+    changes.unapplied_requests(queue).write.parquet(f"{out}/_quarantine/change_requests")
+    return stats
 
 
 # ----------------------------------------------------------------- datasets
