@@ -33,7 +33,7 @@ def _norm(v):
             return ("nan",)
         return round(v, 6)
     if isinstance(v, Decimal):
-        return v.normalize() if v == v.to_integral_value() else v.normalize()
+        return v.normalize()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
@@ -41,10 +41,6 @@ def _norm(v):
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
-
-
 def norm_rows(rows, ordered: bool = False):
     out = [tuple(_norm(v) for v in r) for r in rows]
     return out if ordered else sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
