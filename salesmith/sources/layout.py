@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmith.sources import schemas
-from salesmith.sources.tables import LAST_IDS, SalesTables, last_key, table_path
+from salesmith.sources.tables import LAST_IDS, SalesTables, read_table, table_path
 
 PARTITION_COLUMNS = {"order_headers": "order_month"}
 
@@ -107,10 +107,14 @@ def write_tables(t: SalesTables, root: str, names: list[str] | None = None) -> N
     """
     spark = t.customers.sparkSession
     require_new(spark, root)
-    written = [name for name, _ in t.items() if names is None or name in names]
+    written = [name for name in SalesTables.NAMES if names is None or name in names]
+    ids = []
     for name in written:
         write_table(name, t.table(name), table_path(root, name))
-    ids = [(name, last_key(t, name)) for name in written]
+        # The key column read back from the files, not the plan that made them.
+        key = schemas.KEYS[name]
+        stored = read_table(spark, root, name).agg(F.max(key)).first()[0]
+        ids.append((name, max(int(stored or 0), int(t.last_ids.get(name, 0)))))
     spark.createDataFrame(ids, "table_name string, last_id long").coalesce(1).write.json(f"{root.rstrip('/')}/{LAST_IDS}")
 
 
