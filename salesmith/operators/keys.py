@@ -19,9 +19,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmith.operators.ranking import partition_offsets
 from salesmith.session import ensure_checkpoint_dir
 
 ROW_BITS = 33
@@ -49,16 +50,11 @@ def assign_ids(
     numbered = ranged.withColumns(
         {"_pid": F.shiftrightunsigned(mid, ROW_BITS), "_idx": mid.bitwiseAND(F.lit((1 << ROW_BITS) - 1))}
     )
-    sizes = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_pid",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
+    offsets = partition_offsets(numbered.withColumn("_pid", F.col("_pid").cast("int")))
     base = last_id if isinstance(last_id, Column) else F.lit(int(last_id))
     return (
-        numbered.join(F.broadcast(offsets), "_pid")
+        numbered.withColumn("_pid", F.col("_pid").cast("int"))
+        .join(F.broadcast(offsets), "_pid")
         .withColumn(id_col, (base + F.col("_offset") + F.col("_idx") + 1).cast("bigint"))
         .drop("_pid", "_idx", "_offset")
     )

@@ -31,6 +31,10 @@ REPORTS = [
     "validate_batch",
     "approx_distinct_customers_by_month",
     "heavy_hitter_products",
+    "monthly_commission_statement",
+    "customer_segment_sales",
+    "customer_rfm_scores",
+    "market_basket_pairs",
 ]
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
