@@ -38,6 +38,7 @@ from salesmith.operators.keys import assign_ids, latest_per_key
 from salesmith.plans import intake
 from salesmith.session import ensure_checkpoint_dir
 from salesmith.sources import schemas
+from salesmith.sources.layout import path_exists
 from salesmith.sources.tables import SalesTables, last_key
 from salesmith.streaming import ledger
 
@@ -211,7 +212,8 @@ def signup_batch_handler(t: SalesTables, state: str, as_of):
         seen = ledger.committed_rows(spark, state, "seen", _seen_schema(), True, buckets)
         fresh = incoming.join(seen.select("signup_id"), "signup_id", "left_anti").drop("email_key")
         # Earlier emails, accepted or not, block later sign-ups like stored ones do.
-        known = t.customers.select("email").unionByName(seen.select("email"))
+        stored = stored_email_keys(spark, state).where(F.col("bucket").isin(buckets))
+        known = stored.select(F.col("email_key").alias("email")).unionByName(seen.select("email"))
         checked = intake.validate_signups(fresh, known, as_of)
         ok = checked.where(F.col("accepted"))
         mark = ledger.committed_rows(spark, state, "marks", _id_mark_schema()).agg(F.max("last_customer_id")).first()[0]
@@ -250,8 +252,29 @@ def signup_batch_handler(t: SalesTables, state: str, as_of):
     return handle
 
 
+def stored_email_keys(spark: SparkSession, state: str) -> DataFrame:
+    """The stored customers' email keys, bucketed like the sign-up log."""
+    return spark.read.parquet(f"{state.rstrip('/')}/stored_email_keys")
+
+
+def index_stored_emails(t: SalesTables, state: str) -> None:
+    """Write the stored customers' distinct email keys once, bucketed by key.
+
+    Each micro-batch then reads only the buckets of its own emails instead of
+    the whole customer table.  The index is built when the stream state is
+    new and kept with it.
+    """
+    spark = t.customers.sparkSession
+    path = f"{state.rstrip('/')}/stored_email_keys"
+    if path_exists(spark, path):
+        return
+    keys = t.customers.select(P.email_key("email").alias("email_key")).where(F.col("email_key").isNotNull()).distinct()
+    keys.withColumn("bucket", ledger.bucket_of("email_key", SIGNUP_BUCKETS)).write.partitionBy("bucket").parquet(path)
+
+
 def start_signup_ingest(t: SalesTables, signups: DataFrame, state: str, as_of) -> StreamingQuery:
     """Start continuous sign-up ingest into the ledger under ``state`` (availableNow)."""
+    index_stored_emails(t, state)
     return (
         signups.writeStream.foreachBatch(signup_batch_handler(t, state, as_of))
         .option("checkpointLocation", f"{state.rstrip('/')}/_checkpoints/signups")
