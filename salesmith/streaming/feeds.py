@@ -340,6 +340,35 @@ def _latest_touch(spark: SparkSession, state: str) -> DataFrame:
     return touched.groupBy("order_ref").agg(F.max("batch_id").alias("batch_id"))
 
 
+KEY_INDEXES = {"customers": "customer_id", "sales_team": "sales_rep_id", "products": "product_id"}
+
+
+def index_parent_keys(t: SalesTables, state: str) -> None:
+    """Write the keys of customers, reps and products once, bucketed by key.
+
+    Feed lines are checked against these parents; each micro-batch reads only
+    the buckets of the ids it names.
+    """
+    spark = t.customers.sparkSession
+    for table, key in KEY_INDEXES.items():
+        path = f"{state.rstrip('/')}/keys_{table}"
+        if not path_exists(spark, path):
+            keys = t.table(table).select(key).where(F.col(key).isNotNull()).distinct()
+            keys.withColumn("bucket", ledger.bucket_of(key, FEED_BUCKETS)).write.partitionBy("bucket").parquet(path)
+
+
+def _parents_for(spark: SparkSession, t: SalesTables, state: str, messages: DataFrame) -> SalesTables:
+    """The bundle with parent tables narrowed to the key buckets the messages name."""
+    narrowed = {}
+    for table, key in KEY_INDEXES.items():
+        ids = messages.select(P.to_id(key).alias(key)).where(F.col(key).isNotNull())
+        # At most FEED_BUCKETS numbers come back to the driver.
+        buckets = [r[0] for r in ids.select(ledger.bucket_of(key, FEED_BUCKETS)).distinct().collect()]
+        index = spark.read.parquet(f"{state.rstrip('/')}/keys_{table}")
+        narrowed[table] = index.where(F.col("bucket").isin(buckets)).select(key)
+    return t.with_tables(**narrowed)
+
+
 def order_feed_handler(t: SalesTables, state: str, as_of):
     """The ``foreachBatch`` function for order feed ingest.
 
@@ -364,8 +393,8 @@ def order_feed_handler(t: SalesTables, state: str, as_of):
         )
         fresh = incoming.join(log.select("feed_line_id"), "feed_line_id", "left_anti").checkpoint(eager=True)
         refs = fresh.select("order_ref").distinct()
-        messages = log.join(refs, "order_ref", "left_semi").unionByName(fresh)
-        checked = intake.checked_feed_lines(t, messages, as_of)
+        messages = log.join(refs, "order_ref", "left_semi").unionByName(fresh).checkpoint(eager=True)
+        checked = intake.checked_feed_lines(_parents_for(spark, t, state, messages), messages, as_of)
         ok = checked.where((F.size("header_errors") == 0) & (F.size("line_errors") == 0))
 
         recorded = ledger.committed_rows(spark, state, "recorded", _recorded_schema(), True, buckets)
@@ -415,6 +444,7 @@ def order_feed_handler(t: SalesTables, state: str, as_of):
 
 def start_order_feed(t: SalesTables, feed: DataFrame, state: str, as_of) -> StreamingQuery:
     """Start continuous order feed ingest into the ledger under ``state`` (availableNow)."""
+    index_parent_keys(t, state)
     return (
         feed.writeStream.foreachBatch(order_feed_handler(t, state, as_of))
         .option("checkpointLocation", f"{state.rstrip('/')}/_checkpoints/feed")
