@@ -12,7 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmith.operators import hierarchy
-from salesmith.plans import analytics, baskets, changes, datasets, matching, models, publish, sketches, intake, integrity, lookups, reports, targets
+from salesmith.plans import (
+    analytics,
+    baskets,
+    changes,
+    datasets,
+    intake,
+    integrity,
+    lookups,
+    matching,
+    models,
+    publish,
+    reports,
+    sketches,
+    targets,
+)
 from salesmith.session import new_folder
 from salesmith.streaming import feeds
 from salesmith.sources import layout

@@ -36,7 +36,11 @@ def components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
         proposed = edges.join(key_label, "key").groupBy("node").agg(F.min("klabel").alias("best"))
         updated = (
             labels.join(proposed, "node", "left")
-            .select("node", F.least("label", F.coalesce("best", "label")).alias("label"), (F.col("best") < F.col("label")).alias("_moved"))
+            .select(
+                "node",
+                F.least("label", F.coalesce("best", "label")).alias("label"),
+                (F.col("best") < F.col("label")).alias("_moved"),
+            )
             .checkpoint(eager=True)
         )
         moved = updated.where(F.col("_moved")).limit(1).count()

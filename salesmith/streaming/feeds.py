@@ -139,7 +139,9 @@ def start_daily_feed_sales(feed: DataFrame, state: str) -> list[StreamingQuery]:
 def daily_feed_sales(spark: SparkSession, state: str) -> DataFrame:
     """Daily orders, current lines and revenue from the in-time line sink."""
     lines = spark.read.schema(LINE_SCHEMA).parquet(f"{state.rstrip('/')}/lines")
-    current = latest_per_key(lines.dropDuplicates(["feed_line_id"]), ["order_ref", "line_no"], ["received_at", "feed_line_id"])
+    current = latest_per_key(
+        lines.dropDuplicates(["feed_line_id"]), ["order_ref", "line_no"], ["received_at", "feed_line_id"]
+    )
     kept = current.where(F.col("status").isNull() | (F.col("status") != "Cancelled"))
     return kept.groupBy("order_date").agg(
         F.count_distinct("order_ref").alias("orders"),
@@ -409,7 +411,8 @@ def order_feed_handler(t: SalesTables, state: str, as_of):
 
         ok_refs = ok.select("order_ref").distinct()
         have = ok_refs.join(known_orders, "order_ref")
-        new_refs = assign_ids(ok_refs.join(have.select("order_ref"), "order_ref", "left_anti"), "order_id", ["order_ref"], last_order)
+        unseen = ok_refs.join(have.select("order_ref"), "order_ref", "left_anti")
+        new_refs = assign_ids(unseen, "order_id", ["order_ref"], last_order)
         order_ids = have.unionByName(new_refs)
         lines = ok.join(order_ids, "order_ref")
         have_lines = lines.join(known_lines, ["order_ref", "line_no"])

@@ -117,3 +117,15 @@ def test_scorecard_counts(edge):
     card = {(r.table_name, r.rule, r.column_name): (r.violations, r.rows_affected, r.table_rows) for r in integrity.data_quality_scorecard(edge).collect()}
     assert card[("order_details", "line_order_missing", "order_id")] == (1, 1, 8)
     assert card[("order_headers", "order_without_lines", "order_id")] == (1, 1, 5)
+
+
+def test_unknown_manager_and_free_product(spark, edge):
+    from pyspark.sql import functions as F
+
+    reps = edge.sales_team.withColumn("manager_id", F.when(F.col("sales_rep_id") == 3, F.lit(77)).otherwise(F.col("manager_id")))
+    products = edge.products.withColumn(
+        "unit_price", F.when(F.col("product_id") == 4, F.lit(Decimal("0.00"))).otherwise(F.col("unit_price"))
+    )
+    got = violations(integrity.audit_documented_rules(edge.with_tables(sales_team=reps, products=products)))
+    assert ("sales_team", 3, "unknown_manager", "manager_id", "77") in got
+    assert ("products", 4, "product_zero_price", "unit_price", "0.00") in got
