@@ -51,7 +51,14 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable, honouring the configured folder."""
-    sc = spark.sparkContext
+    """Make ``DataFrame.checkpoint`` usable, honouring the configured folder.
+
+    A session without a local SparkContext (a remote client) takes the folder
+    from its ``spark.checkpoint.dir`` setting, which the server applies.
+    """
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(f"{shared_root(spark)}/checkpoints")
