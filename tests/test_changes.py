@@ -111,3 +111,13 @@ def test_deleted_keys_are_not_given_out_again(spark, edge, scratch):
     )
     new = intake.ingest_customer_signups(reloaded, signup, "2025-01-06").collect()
     assert [row.customer_id for row in new] == [5]
+
+
+def test_email_given_by_two_changes_is_refused_for_both(spark, edge):
+    r = req(spark, [
+        (1, T, "sales_rep", "update", None, 2, None, None, None, "email", "shared@x.com"),
+        (2, T, "sales_rep", "update", None, 3, None, None, None, "email", "shared@x.com"),
+        (3, T, "sales_rep", "update", None, 4, None, None, None, "email", "own@x.com"),
+    ])
+    got = {x.sales_rep_id: x.email for x in changes.update_sales_reps(edge, r).collect()}
+    assert got == {1: "s1@x.com", 2: "s2@x.com", 3: "s3@x.com", 4: "own@x.com"}
