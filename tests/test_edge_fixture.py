@@ -183,3 +183,11 @@ def test_manager_cycle_and_unknown_manager(spark, edge):
     assert got[4] == ([2, 1], 2, 1, True)
     sizes = rows(targets.team_rollup(t), "sales_rep_id", "team_size")
     assert sizes == [(1, 3), (2, 3), (3, 1), (4, 3)]
+
+
+def test_orders_by_email_covers_every_holder_and_is_exact(spark, edge):
+    twin = edge.customers.where("customer_id = 2").withColumn("email", F.lit("a@x.com"))
+    t = edge.with_tables(customers=edge.customers.where("customer_id <> 2").unionByName(twin))
+    assert rows(lookups.orders_by_customer_email(t, "a@x.com"), "order_id") == [(1,), (2,), (3,)]
+    assert rows(lookups.orders_by_customer_email(t, " a@x.com"), "order_id") == []
+    assert rows(lookups.orders_by_customer_email(edge, "c@x.com"), "order_id") == [(4,)]
