@@ -129,3 +129,12 @@ def test_unknown_manager_and_free_product(spark, edge):
     got = violations(integrity.audit_documented_rules(edge.with_tables(sales_team=reps, products=products)))
     assert ("sales_team", 3, "unknown_manager", "manager_id", "77") in got
     assert ("products", 4, "product_zero_price", "unit_price", "0.00") in got
+
+
+def test_repeated_stored_line_gives_one_violation_per_copy(spark, edge):
+    lines = edge.order_details.unionByName(edge.order_details.where("order_detail_id = 5"))
+    t = edge.with_tables(order_details=lines)
+    got = [v for v in violations(integrity.check_unique(t)) if v[0] == "order_details"]
+    assert got == [("order_details", 5, "unique", "order_detail_id", "5")] * 2
+    ranges = [v for v in violations(integrity.check_ranges(t)) if v[0] == "order_details"]
+    assert ranges == []
