@@ -10,7 +10,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmith.llm import chat, contamination, packing
+from salesmith.llm import (
+    chat,
+    contamination,
+    language,
+    main_text,
+    near_duplicates,
+    neighbours,
+    packing,
+    personal_data,
+    repeated_text,
+    secret_scan,
+)
 from salesmith.llm.shared import read_table
 
 
@@ -54,3 +65,66 @@ def chat_digest(conversations: DataFrame) -> DataFrame:
         F.sha2("loss_text", 256).alias("loss_sha256"),
         F.char_length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from the two thirds that are not held out."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = language.train(docs.where(~held_out))
+    return language.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector, by inner product."""
+    vectors = read_table(spark, root, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def linked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 80 percent of their two-word shingles."""
+    docs = near_duplicates.near_duplicates(read_table(spark, root, "documents"), words=2)
+    return docs.select("doc_id", "n_shingles", "component_id", F.expr("doc_id <=> component_id").alias("kept"))
+
+
+def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document earlier documents already hold, and a digest of the rest."""
+    cut = repeated_text.remove_repeated(read_table(spark, root, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def span_digest(spans: Column, base_kinds: list[str]) -> dict[str, Column]:
+    """Counts per base kind, a digest of the base spans, and all spans as text."""
+    base = F.filter(spans, lambda s: s["kind"].isin(base_kinds))
+    listed = lambda found: F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+    counts = {f"n_{kind}": count(kind) for kind in base_kinds}
+    return counts | {"base_sha256": F.sha2(listed(base), 256), "spans": listed(spans)}
+
+
+def documents_with_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in every document, by form and by randomness."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = secret_scan.find_secrets(docs, secret_scan.train_ratios(docs))
+    digest = span_digest(F.col("secrets"), secret_scan.KINDS[:3])
+    return found.select("doc_id", *(c.alias(name) for name, c in digest.items()))
+
+
+def documents_with_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document, by form and by context."""
+    found = personal_data.find_personal_data(read_table(spark, root, "documents"))
+    digest = span_digest(F.col("spans"), personal_data.KINDS[:4])
+    return found.select("doc_id", *(c.alias(name) for name, c in digest.items()))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every web page."""
+    pages = main_text.extract_main_text(read_table(spark, root, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
