@@ -1,14 +1,11 @@
-"""Connected components of records linked through shared keys.
-
-Records and keys form a bipartite graph (record — key).  Labels start as the
-record id and spread by alternating minimums: each key takes the smallest
-label among its records, each record the smallest label among its keys.
-When no label changes, every record carries the smallest id of its
-component.  Both steps are partially aggregated minimums, so a key shared by
-a third of all records is reduced map-side instead of being gathered in one
-task, and no pairs of records are ever formed.  Each round's labels are
-checkpointed, which keeps the plan short and the result safe from lost
-executors.
+"""Connected components of linked records.
+
+Every node points to a smaller node of its component.  Each round nodes hook their
+parent under the smallest grandparent seen across a link, and then point to their own
+grandparent, so pointers double their reach and a chain of any length settles in a
+logarithmic number of rounds.  All steps are joins and partially aggregated minimums:
+no component is gathered in one task and no pairs within it are formed.  Each round is
+checkpointed, which keeps the plan short and the result safe from lost executors.
 """
 
 from __future__ import annotations
@@ -19,32 +16,42 @@ from pyspark.sql import functions as F
 from salesmith.session import ensure_checkpoint_dir
 
 
-def components(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (its smallest node) for every node of the pairs ``a``, ``b``."""
+    ensure_checkpoint_dir(edges.sparkSession)
+    pairs = edges.where("a is not null and b is not null").select("a", "b")
+    both = pairs.union(pairs.select("b", "a")).distinct().checkpoint(eager=True)
+    nodes = both.select(F.col("a").alias("node")).distinct()
+    nodes = nodes.select("node", F.col("node").alias("parent"), F.col("node").alias("top")).checkpoint(eager=True)
+    while True:
+        seen = both.join(nodes, both.b == nodes.node).groupBy("a").agg(F.min("top").alias("least"))
+        known = nodes.join(seen, nodes.node == seen.a)
+        offers = known.select(
+            F.explode(
+                F.array(
+                    F.struct(F.col("parent").alias("node"), F.col("least").alias("to")),
+                    F.struct("node", F.least("least", "top").alias("to")),
+                )
+            ).alias("offer")
+        ).select("offer.node", "offer.to")
+        parents = nodes.select("node", F.col("parent").alias("to")).union(offers).groupBy("node").agg(F.min("to").alias("parent"))
+        parents = parents.checkpoint(eager=True)
+        tops = parents.select(F.col("node").alias("parent"), F.col("parent").alias("top"))
+        before = nodes.select("node", F.col("top").alias("was"))
+        updated = parents.join(tops, "parent").join(before, "node").checkpoint(eager=True)
+        nodes = updated.select("node", "parent", "top")
+        if updated.where("top <> was").isEmpty():
+            return nodes.select("node", F.col("top").alias("component"))
+
+
+def components(links: DataFrame) -> DataFrame:
     """Smallest record id of each record's component.
 
-    ``links`` has ``node`` (record id) and ``key`` (any non-null link value);
-    a record may have several keys.  Returns ``node`` and ``component`` for
-    every node that appears in ``links``.  Raises if labels still change
-    after ``max_rounds`` rounds.
+    ``links`` has ``node`` (record id) and ``key`` (any link value; null links nothing);
+    a record may have several keys.  Returns ``node`` and ``component`` for every node
+    with a key.  Each key links its records to its smallest one.
     """
-    spark = links.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = links.where(F.col("key").isNotNull()).select("node", "key").distinct().checkpoint(eager=True)
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
-        proposed = edges.join(key_label, "key").groupBy("node").agg(F.min("klabel").alias("best"))
-        updated = (
-            labels.join(proposed, "node", "left")
-            .select(
-                "node",
-                F.least("label", F.coalesce("best", "label")).alias("label"),
-                (F.col("best") < F.col("label")).alias("_moved"),
-            )
-            .checkpoint(eager=True)
-        )
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        labels = updated.select("node", "label")
-        if moved == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    ensure_checkpoint_dir(links.sparkSession)
+    keyed = links.where("key is not null and node is not null").select("node", "key").distinct().checkpoint(eager=True)
+    first = keyed.groupBy("key").agg(F.min("node").alias("b"))
+    return connected(keyed.join(first, "key").select(F.col("node").alias("a"), "b"))
