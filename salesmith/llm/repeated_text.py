@@ -13,14 +13,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmith.llm.shared import saved
+from salesmith.llm.shared import compressed, saved
 from salesmith.llm.shingles import mix
 
 NAME_BYTES = 16
-GROUP_RUNS = 150_000
+GROUP_RUNS = 20_000
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 2**64)
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
@@ -65,52 +66,59 @@ def named_runs(data: np.ndarray, length: int, powers: Powers) -> tuple[np.ndarra
     return names[starts], starts, np.append(starts[1:], len(names))
 
 
-def text_bytes(text: str | None) -> np.ndarray:
-    return np.frombuffer((text or "").encode(), np.uint8)
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """``text_hash``, ``size`` and the smallest ``doc_id`` of each distinct text."""
+    return saved(docs.groupBy("text_hash", "size").agg(F.min("doc_id").alias("first_id")))
 
 
-def shared_names(source: DataFrame, length: int) -> DataFrame:
-    """The names in each document that another document has too."""
+def shared_names(docs: DataFrame, length: int) -> DataFrame:
+    """The names in each text that another, different text has too."""
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
         for batch in batches:
-            found = [np.unique(named_runs(text_bytes(t.as_py()), length, powers)[0]) for t in batch.column("text")]
+            texts = (np.frombuffer((t.as_py() or "").encode(), np.uint8) for t in batch.column("text"))
+            found = [np.unique(named_runs(data, length, powers)[0]) for data in texts]
             rows = np.repeat(np.arange(len(found)), [len(x) for x in found])
             names = np.concatenate([*found, np.empty(0, np.uint64)]).view(np.int64)
-            keys = [batch.column(c).take(pa.array(rows)) for c in ("doc_id", "text_hash")]
+            texts = batch.column("text_hash").take(pa.array(rows))
             for i in range(0, len(names), 500_000):
                 part = slice(i, i + 500_000)
-                yield pa.RecordBatch.from_pydict({"name": names[part], "doc_id": keys[0][part], "text_hash": keys[1][part]})
+                yield pa.RecordBatch.from_pydict({"name": names[part], "text_hash": texts[part]})
 
-    named = source.mapInArrow(name, "name long, doc_id long, text_hash long")
+    named = docs.select("text_hash", "text").mapInArrow(name, "name long, text_hash long")
     same = Window.partitionBy("name")
-    named = named.withColumns({"low": F.min("doc_id").over(same), "high": F.max("doc_id").over(same)})
-    return saved(named.where("low < high").groupBy("doc_id", "text_hash").agg(F.collect_list("name").alias("names")))
+    named = named.withColumns({"low": F.min("text_hash").over(same), "high": F.max("text_hash").over(same)})
+    return saved(named.where("low < high").groupBy("text_hash").agg(F.collect_set("name").alias("names")))
 
 
-def earlier_passages(source: DataFrame, shared: DataFrame, length: int) -> DataFrame:
-    """Byte ranges of each document whose passages all start in an earlier document too."""
+def earlier_passages(docs: DataFrame, texts: DataFrame, shared: DataFrame, length: int) -> DataFrame:
+    """Byte ranges of each distinct text whose passages all start in an earlier document too."""
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers = Powers()
+        powers, unpacker = Powers(), zstandard.ZstdDecompressor()
         for batch in batches:
-            out: dict[str, list] = {"name": [], "doc_id": [], "text_hash": [], "start": [], "context": []}
-            keys = zip(batch.column("doc_id").to_pylist(), batch.column("text_hash").to_pylist())
-            for (doc, text_hash), text, wanted in zip(keys, batch.column("text"), batch.column("names")):
-                data = text_bytes(text.as_py())
-                names, first, last = named_runs(data, length, powers)
-                raw = data.tobytes()
-                for i in np.flatnonzero(np.isin(names, wanted.values.to_numpy().view(np.uint64))).tolist():
-                    out["name"].append(names[i])
-                    out["start"].append(first[i])
-                    out["context"].append(raw[first[i] : last[i] + length - 1])
-                added = len(out["name"]) - len(out["doc_id"])
-                out["doc_id"] += [doc] * added
-                out["text_hash"] += [text_hash] * added
-            out["name"] = np.array(out["name"], np.uint64).view(np.int64)
-            kinds = {"name": pa.int64(), "doc_id": pa.int64(), "text_hash": pa.int64(), "start": pa.int64(), "context": pa.binary()}
-            yield pa.RecordBatch.from_pydict({c: pa.array(v, kinds[c]) for c, v in out.items()})
+            rows, names, starts, around = [], [], [], []
+            for row, (packed, wanted) in enumerate(zip(batch.column("data"), batch.column("names"))):
+                raw = unpacker.decompress(packed.as_py())
+                name, first, last = named_runs(np.frombuffer(raw, np.uint8), length, powers)
+                chosen = np.isin(name, wanted.values.to_numpy().view(np.uint64))
+                places: dict[tuple[int, bytes], list[int]] = {}
+                for n, a, b in zip(name[chosen].view(np.int64).tolist(), first[chosen].tolist(), last[chosen].tolist()):
+                    places.setdefault((n, raw[a : b + length - 1]), []).append(a)
+                rows += [row] * len(places)
+                names += [n for n, _ in places]
+                around += [context for _, context in places]
+                starts += places.values()
+            rows = pa.array(rows, pa.int64())
+            columns = {
+                "name": pa.array(names, pa.int64()),
+                "doc_id": batch.column("doc_id").take(rows),
+                "text_hash": batch.column("text_hash").take(rows),
+                "starts": pa.array(starts, pa.list_(pa.int32())),
+                "context": pa.array(around, pa.binary()),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
 
     def compare(rows: pa.Table) -> pa.Table:
         """Within a group of names: which passages start in a document with a smaller id too."""
@@ -131,24 +139,28 @@ def earlier_passages(source: DataFrame, shared: DataFrame, length: int) -> DataF
         begins = gone & ~(np.concatenate([[False], gone[:-1]]) & (within > 0))
         stops = gone & ~(np.concatenate([gone[1:], [False]]) & (np.concatenate([within[1:], [0]]) > 0))
         at, to = np.flatnonzero(begins), np.flatnonzero(stops)
-        start = rows["start"].to_numpy()[row[at]]
+        places = rows["starts"].to_pylist()
+        start = np.array([s for r in row[at].tolist() for s in places[r]], np.int64)
+        times = [len(places[r]) for r in row[at].tolist()]
+        at, to = np.repeat(at, times), np.repeat(to, times)
         return pa.table(
             {
-                "doc_id": doc[at],
                 "text_hash": rows["text_hash"].to_numpy()[row[at]],
-                "start": start + within[at],
-                "end": start + within[to] + length,
+                "start": (start + within[at]).astype(np.int32),
+                "end": (start + within[to] + length).astype(np.int32),
             }
         )
 
-    key = ["doc_id", "text_hash"]
-    around = source.join(shared, key).mapInArrow(
-        contexts, "name long, doc_id long, text_hash long, start long, context binary"
+    sources = shared.join(texts, "text_hash").select(F.col("first_id").alias("doc_id"), "text_hash", "size", "names")
+    around = (
+        compressed(docs)
+        .join(sources, ["doc_id", "text_hash", "size"])
+        .mapInArrow(contexts, "name long, doc_id long, text_hash long, starts array<int>, context binary")
     )
     total = shared.agg(F.sum(F.size("names"))).first()[0] or 0
     group = F.pmod(F.xxhash64("name"), F.lit(max(1, -(-total // GROUP_RUNS))))
-    ranges = around.groupBy(group.alias("group")).applyInArrow(compare, "doc_id long, text_hash long, start long, end long")
-    return saved(ranges.groupBy(*key).agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
+    ranges = around.groupBy(group.alias("group")).applyInArrow(compare, "text_hash long, start int, end int")
+    return saved(ranges.groupBy("text_hash").agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
 
 
 def remove_repeated(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -159,19 +171,30 @@ def remove_repeated(docs: DataFrame, length: int = 50) -> DataFrame:
     removed there does not matter.  Returns ``n_bytes``, ``spans`` (start and end of the
     maximal removed runs) and ``kept``.  A null text is empty.  Rows without an id are
     left whole and are no source; rows with equal ids do not count as earlier than each
-    other.
+    other.  Of equal texts only the first takes part in the search; all others go whole.
     """
-    source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
-    shared = shared_names(source.where("doc_id is not null"), length)
-    ranges = earlier_passages(source, shared, length)
+    docs = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.xxhash64("text").alias("text_hash"),
+        F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"),
+        "text",
+    )
+    known = docs.where("doc_id is not null")
+    texts = distinct_texts(known)
+    ranges = earlier_passages(known, texts, shared_names(known, length), length)
+    verdicts = texts.join(ranges, "text_hash", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpacker = zstandard.ZstdDecompressor()
         for batch in batches:
             spans, kept, sizes = [], [], []
-            for text, starts, ends in zip(*(batch.column(c) for c in ("text", "starts", "ends"))):
-                data = (text.as_py() or "").encode()
+            for doc, first, packed, ranges in zip(*(batch.column(c) for c in ("doc_id", "first_id", "data", "ranges"))):
+                data = unpacker.decompress(packed.as_py())
+                found = [(r["start"], r["end"]) for r in ranges.as_py() or []]
+                if doc.is_valid and first.is_valid and first.as_py() < doc.as_py():
+                    found = [(0, len(data))] if len(data) >= length else []
                 joined: list[list[int]] = []
-                for a, b in sorted(zip(starts.as_py() or [], ends.as_py() or [])):
+                for a, b in sorted(found if doc.is_valid else []):
                     if joined and a <= joined[-1][1]:
                         joined[-1][1] = max(b, joined[-1][1])
                     else:
@@ -186,6 +209,8 @@ def remove_repeated(docs: DataFrame, length: int = 50) -> DataFrame:
                 names=["doc_id", "n_bytes", "spans", "kept"],
             )
 
-    return source.join(ranges, ["doc_id", "text_hash"], "left").mapInArrow(
-        cut, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
+    return (
+        compressed(docs)
+        .join(verdicts, ["text_hash", "size"], "left")
+        .mapInArrow(cut, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
     )

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,3 +62,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 500_000) -> DataFrame:
     """``df``, saved; marked for a broadcast join if it has at most ``max_rows`` (narrow) rows."""
     kept = saved(df)
     return F.broadcast(kept) if kept.count() <= max_rows else kept
+
+
+def compressed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``size`` and the text as compressed bytes, which halves what a join has to move."""
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(level=3)
+        for batch in batches:
+            data = pa.array([packer.compress((t.as_py() or "").encode()) for t in batch.column("text")], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], data], names=["doc_id", "text_hash", "size", "data"])
+
+    columns = docs.select("doc_id", "text_hash", "size", "text")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return columns.mapInArrow(compress, f"doc_id {kind}, text_hash long, size int, data binary")
