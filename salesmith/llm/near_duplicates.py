@@ -18,10 +18,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmith.llm.shared import saved
+from salesmith.llm.shared import compressed, saved
 from salesmith.llm.shingles import STEP, WordHashes, mix, shingle_set
 from salesmith.operators.components import connected
 
@@ -55,11 +56,17 @@ def bands(sketch: np.ndarray) -> list[int]:
     return [xxhash.xxh64_intdigest(part.tobytes(), seed=i) - 2**63 for i, part in enumerate(sketch.reshape(BANDS, -1))]
 
 
-def may_reach(one: np.ndarray, others: np.ndarray, size: int, sizes: np.ndarray, threshold: float) -> np.ndarray:
+def may_reach(one: np.ndarray, others: np.ndarray, size: int | np.ndarray, sizes: np.ndarray, threshold: float) -> np.ndarray:
     """Whether the similarity of two sets may reach ``threshold``, by the likelihood of their registers.
 
     False only where some lower similarity is over e^14 times as likely as any that does.
     """
+    spread = (threshold * (1 - threshold) / REGISTERS) ** 0.5
+    near = (one == others).mean(axis=1) >= threshold - 7 * spread
+    one, size = np.broadcast_to(one, others.shape)[near], np.broadcast_to(size, sizes.shape)[near]
+    others, sizes = others[near], sizes[near]
+    if not len(sizes):
+        return near
     more, less = (one > others).sum(axis=1), (one < others).sum(axis=1)
     u = size / (size + sizes)
     v = 1 - u
@@ -73,7 +80,8 @@ def may_reach(one: np.ndarray, others: np.ndarray, size: int, sizes: np.ndarray,
     low = np.minimum(limit, threshold)
     under = np.max([likelihood(low * part) for part in np.linspace(0, 1, 33)], axis=0)
     over = np.max([likelihood(low + (limit - low) * part) for part in np.linspace(0, 1, 9)], axis=0)
-    return (limit >= threshold - 1e-9) & (over >= under - 14)
+    near[near] = (limit >= threshold - 1e-9) & (over >= under - 14)
+    return near
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -100,9 +108,10 @@ def sketched(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
 
 def full_sets(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes, unpacker = WordHashes(), zstandard.ZstdDecompressor()
         for batch in batches:
-            sets = [shingle_set(t, words, hashes) for t in batch.column("text").to_pylist()]
+            texts = (unpacker.decompress(t.as_py()).decode() for t in batch.column("data"))
+            sets = [shingle_set(t, words, hashes) for t in texts]
             columns = {
                 "node": batch.column("node"),
                 "shingles": pa.array([s.tobytes() for s in sets], pa.binary()),
@@ -119,6 +128,51 @@ def decode(batch: pa.RecordBatch | pa.Table, sets: str, sketches: str) -> tuple[
     return found, np.frombuffer(data, "<i2").reshape(-1, REGISTERS)
 
 
+def links_between(buckets: DataFrame, sets: DataFrame, labels: DataFrame, target: str, percent: int) -> DataFrame:
+    """Links between different components that share a bucket, one per node, component and block.
+
+    Nodes of the smaller component are compared with every node of the larger one.  With
+    ``target`` "top" only the largest component of each bucket is asked, which joins most
+    of the others to it; with "all" every larger one.
+    """
+    members = buckets.select("node", "band").join(labels, "node", "left")
+    members = saved(members.select("node", "band", F.coalesce("component", "node").alias("component")))
+    in_sets = members.select("node", "component").distinct()
+    sizes = saved(in_sets.groupBy("component").agg(F.count("*").alias("size")))
+    ranked = members.join(sizes, "component").select("node", "band", F.struct("size", "component").alias("own"))
+    present = F.array(F.max("own")) if target == "top" else F.collect_set("own")
+    mixed = ranked.groupBy("band").agg(F.max("own").alias("high"), F.min("own").alias("low"), present.alias("present"))
+    asked = (
+        ranked.join(mixed.where("high <> low"), "band")
+        .select("node", "own", F.explode("present").alias("target"))
+        .where("own < target")
+        .select("node", F.col("target.component").alias("component"), F.col("target.size").alias("size"))
+        .distinct()
+    )
+    place = ["component", "block"]
+    blocks = F.ceil(F.col("size") / BLOCK_NODES).cast("int")
+    asking = asked.select("node", "component", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
+    asking = asking.join(sets.toDF("node", "shingles", "sketch"), "node").toDF("node", *place, "shingles", "sketch")
+    targets = in_sets.join(asked.select("component").distinct(), "component", "left_semi").join(sizes, "component")
+    targets = targets.select("node", "component", F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"))
+
+    def search(left: pa.Table, right: pa.Table) -> pa.Table:
+        found: list[tuple[int, int]] = []
+        if len(left) and len(right):
+            full, sketches = decode(left, "shingles", "sketch")
+            lengths, ids = np.array([len(s) for s in full]), left["node"].to_pylist()
+            for node, own, sketch in zip(right["node"].to_pylist(), *decode(right, "shingles", "sketch")):
+                likely = np.flatnonzero(may_reach(sketch, sketches, len(own), lengths, percent / 100))
+                nearest = likely[np.argsort(-(sketches[likely] == sketch).sum(axis=1), kind="stable")]
+                hit = next((i for i in nearest if similar(own, full[i], percent)), None)
+                if hit is not None:
+                    found.append((node, ids[hit]))
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    held = targets.join(sets, "node").groupBy(*place)
+    return held.cogroup(asking.groupBy(*place)).applyInArrow(search, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with ``n_shingles``, ``component_id`` and ``leads``.
 
@@ -128,7 +182,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     row of each component, one with the smallest id.  Null and wordless texts have no
     shingles and are linked with nothing.  Repeated rows are each returned.
     """
-    source = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    source = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"), F.octet_length("text").alias("size"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, text_hash long, n_shingles long, set_key binary, bands array<long>"
     rows = saved(source.mapInArrow(sketched(words), schema).withColumn("row", F.monotonically_increasing_id()))
@@ -141,8 +195,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     buckets = saved(banded.join(shared.select("band", "hub"), "band"))
 
     texts = nodes.join(buckets.select("node").distinct(), "node", "left_semi").select("node", "first.*")
-    same_row = source.doc_id.eqNullSafe(texts.doc_id) & source.text_hash.eqNullSafe(texts.text_hash)
-    sets = source.join(texts, same_row).select("node", "text").mapInArrow(
+    packed = compressed(source)
+    same_row = packed.doc_id.eqNullSafe(texts.doc_id) & packed.text_hash.eqNullSafe(texts.text_hash)
+    sets = packed.join(texts, same_row).select("node", "data").mapInArrow(
         full_sets(words), "node long, shingles binary, sketch binary"
     )
     sets = saved(sets.dropDuplicates(["node"]))
@@ -161,42 +216,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     hubs = sets.select(F.col("node").alias("b"), F.col("shingles").alias("hub_shingles"), F.col("sketch").alias("hub_sketch"))
     links = saved(stars.join(mine, "a").join(hubs, "b").mapInArrow(confirm, "a long, b long"))
 
+    for target in ("top", "all"):
+        links = saved(links.union(links_between(buckets, sets, connected(links), target, percent)))
     labels = connected(links)
-    members = buckets.select("node", "band").join(labels, "node", "left")
-    members = saved(members.select("node", "band", F.coalesce("component", "node").alias("component")))
-    in_sets = members.select("node", "component").distinct()
-    sizes = saved(in_sets.groupBy("component").agg(F.count("*").alias("size")))
-    ranked = members.join(sizes, "component").select("node", "band", F.struct("size", "component").alias("own"))
-    largest = ranked.groupBy("band").agg(F.max("own").alias("top"), F.min("own").alias("low"), F.collect_set("own").alias("all"))
-    asked = (
-        ranked.join(largest.where("top <> low"), "band")
-        .select("node", "own", F.explode("all").alias("target"))
-        .where("own < target")
-        .select("node", F.col("target.component").alias("component"), F.col("target.size").alias("size"))
-        .distinct()
-    )
-    place = ["component", "block"]
-    blocks = F.ceil(F.col("size") / BLOCK_NODES).cast("int")
-    asking = asked.select("node", "component", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
-    asking = asking.join(sets.toDF("node", "shingles", "sketch"), "node").toDF("node", *place, "shingles", "sketch")
-    targets = in_sets.join(asked.select("component").distinct(), "component", "left_semi").join(sizes, "component")
-    targets = targets.select("node", "component", F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"))
-
-    def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        found: list[tuple[int, int]] = []
-        if len(left) and len(right):
-            sets, sketches = decode(left, "shingles", "sketch")
-            sizes, ids = np.array([len(s) for s in sets]), left["node"].to_pylist()
-            for node, own, sketch in zip(right["node"].to_pylist(), *decode(right, "shingles", "sketch")):
-                likely = np.flatnonzero(may_reach(sketch, sketches, len(own), sizes, percent / 100))
-                nearest = likely[np.argsort(-(sketches[likely] == sketch).sum(axis=1), kind="stable")]
-                hit = next((i for i in nearest if similar(own, sets[i], percent)), None)
-                if hit is not None:
-                    found.append((node, ids[hit]))
-        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
-
-    more = targets.join(sets, "node").groupBy(*place).cogroup(asking.groupBy(*place)).applyInArrow(search, "a long, b long")
-    labels = connected(saved(links.union(more)))
 
     named = nodes.select("node", "set_key", F.col("first.doc_id").alias("first_id")).join(labels, "node", "left")
     named = saved(named.withColumn("component", F.coalesce("component", "node")))
