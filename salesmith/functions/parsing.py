@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DIGITS = r"^[0-9]+$"
-SIGNED_INT = r"^-?[0-9]+$"
-MONEY = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DIGITS = r"^[0-9]+\z"
+SIGNED_INT = r"^-?[0-9]+\z"
+MONEY = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _c(c: Column | str) -> Column:

@@ -141,7 +141,7 @@ def check_foreign_keys(t: SalesTables) -> DataFrame:
 
 
 # Well-formed email: one '@', no white space, a dot in the domain with text on both sides.
-EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s.]+$"
+EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s.]+\z"
 
 
 def audit_contact_formats(t: SalesTables) -> DataFrame:

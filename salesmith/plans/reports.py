@@ -402,8 +402,11 @@ def region_rollup(t: SalesTables) -> DataFrame:
     level = (
         F.when(F.col("_gid") == 0, "province").when(F.col("_gid") == 1, "country").otherwise("all")
     )
-    return rolled.select(
-        level.alias("level"), "country", "province", "total_sales", "order_count"
+    named = rolled.select(level.alias("level"), "country", "province", "total_sales", "order_count")
+    # Without any order the roll-up is empty; the overall row is reported all the same.
+    overall = named.sparkSession.createDataFrame([("all", None, None, None, 0)], named.schema)
+    return named.union(overall).groupBy("level", "country", "province").agg(
+        F.max("total_sales").alias("total_sales"), F.max("order_count").alias("order_count")
     )
 
 

@@ -21,8 +21,8 @@ from salesmith.functions.measures import kept_strict, line_revenue, month_label
 from salesmith.session import ensure_checkpoint_dir
 from salesmith.sources.tables import SalesTables
 
-# log2 of the sketch's bucket count: 2^12 buckets, about 1.6% relative error.
-HLL_LG_K = 12
+# log2 of the sketch's bucket count: 2^14 buckets, about 0.8% relative error.
+HLL_LG_K = 14
 
 
 def approx_distinct_customers_by_month(t: SalesTables) -> DataFrame:
@@ -65,13 +65,7 @@ def heavy_hitter_products(t: SalesTables, share: float = 0.01) -> DataFrame:
     """
     lines = t.order_details.where(F.col("product_id").isNotNull())
     ensure_checkpoint_dir(lines.sparkSession)
-    # One pass over the lines; the result has one row per product plus the total.
-    counted = (
-        lines.rollup("product_id")
-        .agg(F.count(F.lit(1)).alias("lines"), F.grouping_id().alias("_g"))
-        .checkpoint(eager=True)
-    )
-    total = counted.where(F.col("_g") == 1).first()["lines"]
-    return counted.where((F.col("_g") == 0) & (F.col("lines") >= F.lit(share) * F.lit(total))).select(
-        "product_id", F.col("lines").cast("bigint").alias("est_lines")
-    )
+    # One pass over the lines; the result has one row per product.
+    counted = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_lines")).checkpoint(eager=True)
+    total = counted.agg(F.sum("est_lines")).first()[0] or 0
+    return counted.where(F.col("est_lines") >= F.lit(share) * F.lit(total))
