@@ -5,10 +5,10 @@ exponential variables.  Bands of equal registers bring likely pairs together, a
 likelihood of two sketches rules out pairs that are surely too different, and the full
 sets decide.  Equal sets are one node throughout.
 
-In each bucket all nodes are first compared with its smallest node only.  Where a bucket
-still holds several components, the nodes of the smaller one are compared with all
-nodes of the larger one, in blocks of bounded size that report one link per node.  So
-no link between components that share a bucket is lost, and no group is paired in full.
+In each bucket all nodes are first compared with its smallest node only.  Where the others
+still belong to several components, their sketches are compared across components, in
+blocks of bounded size, and the texts of the likely pairs decide.  So no link between
+components that share a bucket is lost, and no group of copies is paired in full.
 """
 
 from __future__ import annotations
@@ -18,17 +18,19 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+import zstandard
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmith.llm.shared import saved
-from salesmith.llm.shingles import STEP, WordHashes, mix, shingle_set
+from salesmith.llm.shared import broadcast_if_small, compressed, saved
+from salesmith.llm.shingles import STEP, Powers, mix, shingle_set
 from salesmith.operators.components import connected
 
 BANDS, BAND_ROWS = 48, 6
 REGISTERS = BANDS * BAND_ROWS
 BASE, RATE = 1.02, 20.0
 BLOCK_NODES = 1000
+DOUBT = 14
 
 
 def registers(shingles: np.ndarray) -> np.ndarray:
@@ -50,15 +52,18 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     return np.clip(1 - np.log(first / RATE) / np.log(BASE), 0, 32_000).astype("<i2")
 
 
-def bands(sketch: np.ndarray) -> list[int]:
+def band_hashes(sketch: Column) -> Column:
     """One hash per band of registers; equal bands at the same place give equal hashes."""
-    return [xxhash.xxh64_intdigest(part.tobytes(), seed=i) - 2**63 for i, part in enumerate(sketch.reshape(BANDS, -1))]
+    width = 2 * BAND_ROWS
+    return F.transform(
+        F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(F.substring(sketch, i * width + 1, F.lit(width)), i)
+    )
 
 
 def may_reach(one: np.ndarray, others: np.ndarray, size: int, sizes: np.ndarray, threshold: float) -> np.ndarray:
     """Whether the similarity of two sets may reach ``threshold``, by the likelihood of their registers.
 
-    False only where some lower similarity is over e^14 times as likely as any that does.
+    False only where some lower similarity is over e^DOUBT times as likely as any that does.
     """
     more, less = (one > others).sum(axis=1), (one < others).sum(axis=1)
     u = size / (size + sizes)
@@ -73,7 +78,7 @@ def may_reach(one: np.ndarray, others: np.ndarray, size: int, sizes: np.ndarray,
     low = np.minimum(limit, threshold)
     under = np.max([likelihood(low * part) for part in np.linspace(0, 1, 33)], axis=0)
     over = np.max([likelihood(low + (limit - low) * part) for part in np.linspace(0, 1, 9)], axis=0)
-    return (limit >= threshold - 1e-9) & (over >= under - 14)
+    return (limit >= threshold - 1e-9) & (over >= under - DOUBT)
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -83,40 +88,33 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 def sketched(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        powers = Powers()
         for batch in batches:
-            sets = [shingle_set(t, words, hashes) for t in batch.column("text").to_pylist()]
+            sets = [shingle_set(t, words, powers) for t in batch.column("text").to_pylist()]
             columns = {
                 "doc_id": batch.column("doc_id"),
                 "text_hash": batch.column("text_hash"),
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "set_key": pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                "bands": pa.array([bands(registers(s)) if len(s) else [] for s in sets], pa.list_(pa.int64())),
+                "sketch": pa.array([registers(s).tobytes() if len(s) else None for s in sets], pa.binary()),
             }
             yield pa.RecordBatch.from_pydict(columns)
 
     return rows
 
 
-def full_sets(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            sets = [shingle_set(t, words, hashes) for t in batch.column("text").to_pylist()]
-            columns = {
-                "node": batch.column("node"),
-                "shingles": pa.array([s.tobytes() for s in sets], pa.binary()),
-                "sketch": pa.array([registers(s).tobytes() for s in sets], pa.binary()),
-            }
-            yield pa.RecordBatch.from_pydict(columns)
+class Sets:
+    """Shingle sets of compressed texts, made when first asked for."""
 
-    return rows
+    def __init__(self, words: int):
+        self.words, self.powers, self.unpacker = words, Powers(), zstandard.ZstdDecompressor()
+
+    def of(self, packed: pa.Scalar) -> np.ndarray:
+        return shingle_set(self.unpacker.decompress(packed.as_py()).decode(), self.words, self.powers)
 
 
-def decode(batch: pa.RecordBatch | pa.Table, sets: str, sketches: str) -> tuple[list[np.ndarray], np.ndarray]:
-    found = [np.frombuffer(x.as_py(), np.uint64) for x in batch.column(sets)]
-    data = b"".join(x.as_py() for x in batch.column(sketches))
-    return found, np.frombuffer(data, "<i2").reshape(-1, REGISTERS)
+def sketches(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), "<i2").reshape(-1, REGISTERS)
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -128,81 +126,82 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     row of each component, one with the smallest id.  Null and wordless texts have no
     shingles and are linked with nothing.  Repeated rows are each returned.
     """
-    source = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    source = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"), F.octet_length("text").alias("size"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, text_hash long, n_shingles long, set_key binary, bands array<long>"
-    rows = saved(source.mapInArrow(sketched(words), schema).withColumn("row", F.monotonically_increasing_id()))
+    schema = f"doc_id {kind}, text_hash long, n_shingles long, set_key binary, sketch binary"
+    rows = source.select("doc_id", "text_hash", "text").mapInArrow(sketched(words), schema)
+    rows = saved(rows.withColumn("row", F.monotonically_increasing_id()))
     first = F.min(F.struct("doc_id", "text_hash")).alias("first")
-    nodes = rows.where("n_shingles > 0").groupBy("set_key").agg(first, F.any_value("bands").alias("bands"))
+    nodes = rows.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(first, F.any_value("sketch").alias("sketch"))
     nodes = saved(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-    banded = nodes.select("node", F.explode("bands").alias("band"))
+    banded = nodes.select("node", F.explode(band_hashes(F.col("sketch"))).alias("band"))
     shared = banded.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub <> last")
     buckets = saved(banded.join(shared.select("band", "hub"), "band"))
+    found = nodes.join(buckets.select("node").distinct(), "node", "left_semi")
+    found = saved(found.select("node", "first.*", "n_shingles", "sketch"))
 
-    texts = nodes.join(buckets.select("node").distinct(), "node", "left_semi").select("node", "first.*")
-    same_row = source.doc_id.eqNullSafe(texts.doc_id) & source.text_hash.eqNullSafe(texts.text_hash)
-    sets = source.join(texts, same_row).select("node", "text").mapInArrow(
-        full_sets(words), "node long, shingles binary, sketch binary"
-    )
-    sets = saved(sets.dropDuplicates(["node"]))
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, hub_sizes = (batch.column(c).to_numpy() for c in ("n_shingles", "hub_shingles"))
+            reach = may_reach(sketches(batch["sketch"]), sketches(batch["hub_sketch"]), sizes, hub_sizes, percent / 100)
+            yield batch.select(["a", "b"]).filter(pa.array(reach))
+
+    stars = buckets.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
+    one = found.select(F.col("node").alias("a"), "n_shingles", "sketch")
+    hubs = found.select(F.col("node").alias("b"), F.col("n_shingles").alias("hub_shingles"), F.col("sketch").alias("hub_sketch"))
+    stars = saved(stars.join(one, "a").join(hubs, "b").mapInArrow(likely, "a long, b long"))
+
+    wanted = broadcast_if_small(found.select("node", "doc_id", "text_hash"))
+    same_row = F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("d.text_hash") == F.col("w.text_hash"))
+    texts = compressed(source).alias("d").join(wanted.alias("w"), same_row).select("node", "data")
+    texts = saved(texts.dropDuplicates(["node"]))
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets = Sets(words)
         for batch in batches:
-            a, one = decode(batch, "shingles", "sketch")
-            b, other = decode(batch, "hub_shingles", "hub_sketch")
-            size, sizes = np.array([len(x) for x in a]), np.array([len(x) for x in b])
-            likely = may_reach(one, other, size, sizes, percent / 100)
-            linked = [bool(l) and similar(x, y, percent) for l, x, y in zip(likely, a, b)]
+            linked = [similar(sets.of(x), sets.of(y), percent) for x, y in zip(batch["data"], batch["other"])]
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    stars = buckets.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-    mine = sets.select(F.col("node").alias("a"), "shingles", "sketch")
-    hubs = sets.select(F.col("node").alias("b"), F.col("shingles").alias("hub_shingles"), F.col("sketch").alias("hub_sketch"))
-    links = saved(stars.join(mine, "a").join(hubs, "b").mapInArrow(confirm, "a long, b long"))
-
-    labels = connected(links)
-    members = buckets.select("node", "band").join(labels, "node", "left")
-    members = saved(members.select("node", "band", F.coalesce("component", "node").alias("component")))
-    in_sets = members.select("node", "component").distinct()
-    sizes = saved(in_sets.groupBy("component").agg(F.count("*").alias("size")))
-    ranked = members.join(sizes, "component").select("node", "band", F.struct("size", "component").alias("own"))
-    largest = ranked.groupBy("band").agg(F.max("own").alias("top"), F.min("own").alias("low"), F.collect_set("own").alias("all"))
-    asked = (
-        ranked.join(largest.where("top <> low"), "band")
-        .select("node", "own", F.explode("all").alias("target"))
-        .where("own < target")
-        .select("node", F.col("target.component").alias("component"), F.col("target.size").alias("size"))
-        .distinct()
-    )
-    place = ["component", "block"]
-    blocks = F.ceil(F.col("size") / BLOCK_NODES).cast("int")
-    asking = asked.select("node", "component", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
-    asking = asking.join(sets.toDF("node", "shingles", "sketch"), "node").toDF("node", *place, "shingles", "sketch")
-    targets = in_sets.join(asked.select("component").distinct(), "component", "left_semi").join(sizes, "component")
-    targets = targets.select("node", "component", F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"))
-
-    def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        found: list[tuple[int, int]] = []
-        if len(left) and len(right):
-            sets, sketches = decode(left, "shingles", "sketch")
-            sizes, ids = np.array([len(s) for s in sets]), left["node"].to_pylist()
-            for node, own, sketch in zip(right["node"].to_pylist(), *decode(right, "shingles", "sketch")):
-                likely = np.flatnonzero(may_reach(sketch, sketches, len(own), sizes, percent / 100))
-                nearest = likely[np.argsort(-(sketches[likely] == sketch).sum(axis=1), kind="stable")]
-                hit = next((i for i in nearest if similar(own, sets[i], percent)), None)
-                if hit is not None:
-                    found.append((node, ids[hit]))
-        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
-
-    more = targets.join(sets, "node").groupBy(*place).cogroup(asking.groupBy(*place)).applyInArrow(search, "a long, b long")
-    labels = connected(saved(links.union(more)))
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        mine, other = texts.toDF("a", "data"), texts.toDF("b", "other")
+        return saved(pairs.join(mine, "a").join(other, "b").mapInArrow(confirm, "a long, b long"))
+
+    links = confirmed(stars)
+    own = found.select("node").join(connected(links), "node", "left")
+    own = saved(own.select("node", F.coalesce("component", "node").alias("own")))
+    members = buckets.where("node <> hub").select("node", "band").join(own, "node")
+    counts = [F.min("own").alias("low"), F.max("own").alias("high"), F.ceil(F.count("*") / BLOCK_NODES).cast("int").alias("blocks")]
+    mixed = members.groupBy("band").agg(*counts).where("low < high").select("band", "blocks")
+    homes = members.join(mixed, "band").withColumn("home", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    met = homes.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = met.select("node", "own", "band", "home", F.least("home", "other").alias("i"), F.greatest("home", "other").alias("j"))
+    met = met.join(found.select("node", "n_shingles", "sketch"), "node")
+    slack = np.sqrt(2 * DOUBT * REGISTERS * percent * (100 - percent)) / 100
+    least_equal = REGISTERS * percent / 100 - slack
+
+    def meet(rows: pa.Table) -> pa.Table:
+        """Likely pairs of different components between two blocks of a bucket."""
+        node, own, home, sizes = (rows[c].to_numpy() for c in ("node", "own", "home", "n_shingles"))
+        known, pairs = sketches(rows["sketch"]), []
+        there = np.flatnonzero(home == home.max())
+        theirs = known[there]
+        for r in np.flatnonzero(home == home.min()):
+            wanted = (own[there] != own[r]) & ((home[r] != home[there]) | (node[there] < node[r]))
+            wanted &= (theirs == known[r]).sum(axis=1) >= least_equal
+            near = there[wanted]
+            near = near[may_reach(known[r], known[near], sizes[r], sizes[near], percent / 100)] if len(near) else near
+            pairs += [(max(node[r], n), min(node[r], n)) for n in node[near]]
+        return pa.table({"a": pa.array([a for a, _ in pairs], pa.int64()), "b": pa.array([b for _, b in pairs], pa.int64())})
+
+    more = saved(met.groupBy("band", "i", "j").applyInArrow(meet, "a long, b long").distinct())
+    labels = connected(links.union(confirmed(more)))
 
     named = nodes.select("node", "set_key", F.col("first.doc_id").alias("first_id")).join(labels, "node", "left")
     named = saved(named.withColumn("component", F.coalesce("component", "node")))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     answer = named.join(smallest, "component").select("set_key", "component", "component_id")
-    result = rows.drop("bands").join(answer, "set_key", "left")
+    result = rows.drop("sketch").join(answer, "set_key", "left")
     lone = F.col("component").isNull()
     leader = Window.partitionBy(F.coalesce("component", -1 - F.col("row"))).orderBy("doc_id", "row")
     return result.select(

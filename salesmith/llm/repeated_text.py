@@ -18,28 +18,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmith.llm.shared import compressed, saved
-from salesmith.llm.shingles import mix
+from salesmith.llm.shingles import BYTE_VALUES, Powers, mix
 
 NAME_BYTES = 16
 GROUP_RUNS = 20_000
-FACTOR = 0x9E3779B97F4A7C15
-INVERSE = pow(FACTOR, -1, 2**64)
-BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
-
-
-class Powers:
-    """Powers of the rolling hash's factor and of its inverse, as far as asked for."""
-
-    def __init__(self) -> None:
-        self.up = self.down = np.ones(1, np.uint64)
-
-    def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < n + 1:
-            size = 2 * n + 1
-            self.up, self.down = (
-                np.cumprod(np.append(np.ones(1, np.uint64), np.full(size, f, np.uint64))) for f in (FACTOR, INVERSE)
-            )
-        return self.up, self.down
 
 
 def window_hashes(data: np.ndarray, length: int, powers: Powers) -> np.ndarray:

@@ -49,7 +49,17 @@ def test_packing_places_every_piece_once_and_without_gaps(spark, texts):
     assert max(end.values()) <= 64 and len(end) <= -(-sum(end.values()) // 64) + 2
 
 
+def edited(text: str, seed: int, edits: int) -> str:
+    """The text with some words replaced."""
+    said, rng = text.split(), np.random.default_rng(seed)
+    for at in rng.integers(0, len(said), edits):
+        said[at] = f"new{rng.integers(1_000_000)}"
+    return " ".join(said)
+
+
 def test_near_duplicates_match_all_pairs(spark, texts):
+    """Edited copies of one text are alike in part only, so their buckets hold several groups."""
+    texts = texts + [(100 - i, edited(sentence(7, 200), i, 4 + i % 14)) for i in range(60)]
     found = near_duplicates.near_duplicates(spark.createDataFrame(texts, DOCS), words=2).collect()
     sets = []
     for _, t in texts:
