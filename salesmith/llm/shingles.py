@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import xxhash
 
 STEP = np.uint64(0x9E3779B97F4A7C15)
-FACTOR = 0x9E3779B97F4A7C15
-INVERSE = pow(FACTOR, -1, 2**64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -16,44 +15,30 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
-LOWERED_VALUES = BYTE_VALUES[np.frombuffer(bytes(range(256)).lower(), np.uint8)]
-IS_SPACE = np.isin(np.arange(256), np.frombuffer(b" \t\n\v\f\r", np.uint8))
+class WordHashes(dict):
+    """Remembers the hash of each word; forgets all when ``most`` are held."""
 
+    def __init__(self, most: int = 500_000):
+        super().__init__()
+        self.most = most
 
-class Powers:
-    """Powers of the rolling hash's factor and of its inverse, as far as asked for."""
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= self.most:
+            self.clear()
+        self[word] = value = xxhash.xxh64_intdigest(word)
+        return value
 
-    def __init__(self) -> None:
-        self.up = self.down = np.ones(1, np.uint64)
 
-    def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < n + 1:
-            size = 2 * n + 1
-            self.up, self.down = (
-                np.cumprod(np.append(np.ones(1, np.uint64), np.full(size, f, np.uint64))) for f in (FACTOR, INVERSE)
-            )
-        return self.up, self.down
-
-
-def word_hashes(data: np.ndarray, powers: Powers) -> np.ndarray:
-    """Hash of each word of a text's bytes, taking A-Z as a-z; equal wherever the word stands."""
-    edges = np.flatnonzero(np.diff(np.concatenate([[True], IS_SPACE[data], [True]])))
-    starts, ends = edges[::2], edges[1::2]
-    up, down = powers.upto(len(data))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(LOWERED_VALUES[data] * up[: len(data)])])
-    return mix((sums[ends] - sums[starts]) * down[starts])
-
-
-def shingle_set(text: str | None, words: int, powers: Powers) -> np.ndarray:
+def shingle_set(text: str | None, words: int, hashes: WordHashes) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``words`` words.
 
     A-Z is lower-cased; words are separated by ASCII white space.  A shorter text is one
     shingle, a text without words none.
     """
-    one = word_hashes(np.frombuffer((text or "").encode(), np.uint8), powers)
-    if not len(one):
+    said = (text or "").encode().lower().split()
+    if not said:
         return np.empty(0, np.uint64)
+    one = np.array([hashes[w] for w in said], np.uint64)
     size = min(words, len(one))
     total = np.full(len(one) - size + 1, np.uint64(size))
     for i in range(size):
