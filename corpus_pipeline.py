@@ -53,8 +53,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenizes the documents and places their pieces in sequences of 1024 tokens."""
-    return packing.pack_pieces(packing.tokenized_pieces(docs, tokenizer_file(), keep_ids=False))
+    """Tokenizes the documents and places their pieces, with their token ids, in sequences of 1024 tokens."""
+    return packing.pack_pieces(packing.tokenized_pieces(docs, tokenizer_file()))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -16,9 +16,11 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import BinaryType
 
 from salesmith.llm.shared import free_name, saved
 
@@ -104,6 +106,24 @@ def tokenized_pieces(
     return source.mapInArrow(pieces, from_arrow_schema(schema))
 
 
+@F.pandas_udf(BinaryType())
+def squeezed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Token ids as compressed bytes, those of equal weight side by side since the high ones are mostly zero."""
+    packer = zstandard.ZstdCompressor(level=3)
+    for ids in batches:
+        planes = (np.frombuffer(x, np.uint8).reshape(-1, 4).T.tobytes() for x in ids)
+        yield pd.Series([packer.compress(p) for p in planes], dtype=object)
+
+
+@F.pandas_udf(BinaryType())
+def restored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The token ids that ``squeezed`` was given."""
+    unpacker = zstandard.ZstdDecompressor()
+    for packed in batches:
+        planes = (np.frombuffer(unpacker.decompress(x), np.uint8) for x in packed)
+        yield pd.Series([p.reshape(4, -1).T.tobytes() for p in planes], dtype=object)
+
+
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bin and offset of each item of the descending ``lengths``, and each bin's fill.
 
@@ -154,12 +174,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, pool_rows: int = 500_00
 
     ``length`` must be from 1 to ``capacity``.  Offsets leave no gaps, and every other
     column is kept.  Packing works on keys and lengths only, in pools of about
-    ``pool_rows`` pieces.  A pool that meets its own lower bound passes on the pieces of
+    ``pool_rows`` pieces; token ids in a column ``ids`` are stored and moved compressed.  A pool that meets its own lower bound passes on the pieces of
     its emptiest sequence only, any other pool those of every sequence with a gap.
     Rounds end when the bound for all pieces is met, one pool holds all that is passed
     on, or an exchange saves nothing.  An empty input gives an empty result.
     """
     key, pool = free_name(pieces, "piece_key"), free_name(pieces, "pool")
+    columns, has_ids = pieces.columns, "ids" in pieces.columns
+    pieces = pieces.withColumn("ids", squeezed("ids")) if has_ids else pieces
     keyed = saved(pieces.withColumn(key, F.monotonically_increasing_id()))
     by_length = {r["length"]: r["n"] for r in keyed.groupBy("length").agg(F.count("*").alias("n")).collect()}
     bound, waiting = least_bins(by_length, capacity), sum(by_length.values())
@@ -195,4 +217,5 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, pool_rows: int = 500_00
         last, last_used, done = packed.where("passed_on"), open_used, done + used - open_used
         moving, step = last.select("key", "length"), step + 1
     places = reduce(DataFrame.unionByName, placed).select(F.col("key").alias(key), "sequence_id", "offset")
-    return keyed.join(places, key).drop(key)
+    packed = keyed.join(places, key).select(*columns, "sequence_id", "offset")
+    return packed.withColumn("ids", restored("ids")) if has_ids else packed

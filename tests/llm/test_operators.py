@@ -10,6 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from salesmith.llm import chat, contamination, language, main_text, near_duplicates, neighbours, packing
 from salesmith.llm import personal_data, repeated_text, secret_scan
 
@@ -49,6 +50,18 @@ def test_packing_places_every_piece_once_and_without_gaps(spark, texts):
     assert max(end.values()) <= 64 and len(end) <= -(-sum(end.values()) // 64) + 2
 
 
+def test_packed_corpus_holds_the_token_ids_of_every_document(spark, texts):
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    docs = dict(texts)
+    held = dict.fromkeys(docs, b"")
+    for r in sorted(corpus_pipeline.pack_sequences(spark, spark.createDataFrame(list(docs.items()), DOCS), "").collect()):
+        held[r.doc_id] += bytes(r.ids)
+    for doc, text in docs.items():
+        assert np.frombuffer(held[doc], "<u4").tolist() == [*plain.encode(text or "", add_special_tokens=False).ids, 2]
+
+
 def edited(text: str, seed: int, edits: int) -> str:
     """The text with some words replaced."""
     said, rng = text.split(), np.random.default_rng(seed)
