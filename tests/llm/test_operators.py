@@ -174,3 +174,12 @@ def test_main_text_leaves_out_everything_beside_the_article():
     assert main_text.main_text(None) == main_text.main_text("<p>") == ""
     loose = "<body><a href=x>home</a><p>" + "long text " * 20 + "</p><p>" + "and more " * 20 + "</p></body>"
     assert re.fullmatch(r"(long text )+(and more ?)+", main_text.main_text(loose))
+
+
+def test_main_text_keeps_articles_inside_wrappers_and_below_telling_names():
+    story = "<article><h1>Title</h1><h2 id='related-work'>Before</h2><p>One.</p><h2 id=social>After</h2><p>Two.</p></article>"
+    for wrapper in ("div class='layout has-sidebar'", "div class=sidebar", "form"):
+        page = f"<body><{wrapper}><p>menu</p>{story}</{wrapper.split()[0]}><div class=ad>buy</div></body>"
+        assert main_text.main_text(page) == "Title Before One. After Two."
+    replies = "<section id=comments><article>first!</article></section>"
+    assert main_text.main_text(story.replace("</article>", replies + "</article>")) == "Title Before One. After Two."
