@@ -7,7 +7,9 @@ such, all lines inside the mark are the text.
 
 Elsewhere the lengths of the lines are summed over a sliding window.  The text surges
 where the sum first passes a threshold and dives where it falls to nothing; the heaviest
-stretch between a surge and its dive is the article.
+stretch between a surge and its dive is the article's core.  The article also has the
+paragraphs beside the core in the same parent element, what lies between them, and the
+headings and short lines that lead up to it.
 """
 
 from __future__ import annotations
@@ -187,11 +189,11 @@ def page_lines(html: str) -> list[Line]:
 
 
 def core(weights: list[int]) -> tuple[int, int]:
-    """The heaviest stretch between a surge and its dive."""
+    """The heaviest stretch between a surge and its dive; pages with little text surge at their most."""
     sums = [sum(weights[i : i + WINDOW]) for i in range(len(weights))]
-    best, heaviest, i = (0, 0), 0, 0
+    surge, best, heaviest, i = max(1, min(SURGE, max(sums, default=0))), (0, 0), 0, 0
     while i < len(weights):
-        if not weights[i] or sums[i] < SURGE:
+        if not weights[i] or sums[i] < surge:
             i += 1
             continue
         end = i
@@ -203,6 +205,27 @@ def core(weights: list[int]) -> tuple[int, int]:
     return best
 
 
+def unmarked_article(lines: list[Line]) -> list[Line]:
+    """The core with its sibling paragraphs, all between them, and the lines that lead up to it."""
+    start, end = core([line.plain for line in lines])
+    if start == end:
+        return []
+    block = max(lines[start:end], key=lambda line: line.plain).block
+    several = block.name not in PROSE and sum(line.block is block for line in lines) > 1
+    parent, kinds = (block, PROSE) if several or not block.parent else (block.parent, PROSE | {block.name})
+
+    def sibling(line: Line) -> bool:
+        return line.block.parent is parent and line.block.name in kinds
+
+    own = [i for i, line in enumerate(lines) if line.plain and (line.block is parent or sibling(line))]
+    start, end = min([start, *own]), max([end - 1, *own]) + 1
+    while start and (lines[start - 1].plain or lines[start - 1].block.name in PROSE):
+        start -= 1
+    while end < len(lines) and lines[end].block.name in PROSE and sibling(lines[end]):
+        end += 1
+    return lines[start:end]
+
+
 def main_text(html: str | None) -> str:
     """The article's lines, joined by single spaces; empty if there is none."""
     lines = page_lines(html or "")
@@ -214,7 +237,7 @@ def main_text(html: str | None) -> str:
         chosen = max(inside, key=inside.__getitem__)
         article = [line for line in lines if chosen in line.block.articles]
     else:
-        article = [line for line in lines[slice(*core([line.plain for line in lines]))] if line.plain]
+        article = unmarked_article(lines)
     return " ".join(line.text for line in article)
 
 

@@ -183,3 +183,13 @@ def test_main_text_keeps_articles_inside_wrappers_and_below_telling_names():
         assert main_text.main_text(page) == "Title Before One. After Two."
     replies = "<section id=comments><article>first!</article></section>"
     assert main_text.main_text(story.replace("</article>", replies + "</article>")) == "Title Before One. After Two."
+
+
+def test_main_text_keeps_all_of_an_unmarked_article():
+    assert main_text.main_text("<body><ul><li><a href=x>home</a></ul><div><h1>News</h1><p>It rains.</p></div>") == "News It rains."
+    first, last = "long text " * 20 + "end.", "and more " * 30 + "end."
+    links = "".join(f"<p><a href=x>link {i}</a></p>" for i in range(4))
+    body = f"<h1>Title</h1><p>By Ann</p><p>3 May</p><p>{first}</p>{links}<p>{last}</p>"
+    want = f"Title By Ann 3 May {first} link 0 link 1 link 2 link 3 {last}"
+    for page in (f"<body>{body}</body>", f"<body><ul><li><a href=x>home</a></li></ul><div>{body}</div></body>"):
+        assert main_text.main_text(page) == want
