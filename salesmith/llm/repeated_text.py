@@ -5,6 +5,8 @@ the input, so only a sample of them is sorted: in every passage, the suffix whos
 ``NAME_BYTES`` bytes have the smallest hash.  That choice depends on the passage alone,
 so equal passages pick equal names.  Sorting the names shows which of them several
 documents share; the passages around those are then merged in and compared in full.
+Names that very many texts have are compared in several groups, each of which is told
+the first documents of its passages in the others.
 """
 
 from __future__ import annotations
@@ -17,11 +19,13 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmith.llm.shared import compressed, saved
+from salesmith.llm.shared import broadcast_if_small, compressed, saved
 from salesmith.llm.shingles import mix
 
 NAME_BYTES = 16
 GROUP_RUNS = 20_000
+#: Texts with the same name that are compared in one group.
+PART_TEXTS = 2_000
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 2**64)
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
@@ -92,6 +96,54 @@ def shared_names(docs: DataFrame, length: int) -> DataFrame:
     return saved(named.where("low < high").groupBy("text_hash").agg(F.collect_set("name").alias("names")))
 
 
+def common_names(shared: DataFrame) -> DataFrame:
+    """Names that more than ``PART_TEXTS`` texts have, and the number of ``parts`` to deal each into."""
+    texts = shared.select(F.explode("names").alias("name")).groupBy("name").count().where(F.col("count") > PART_TEXTS)
+    return broadcast_if_small(texts.select("name", F.ceil(F.col("count") / PART_TEXTS).alias("parts")))
+
+
+def dealt(runs: DataFrame, common: DataFrame, groups: int) -> DataFrame:
+    """``runs`` with their ``group``: one for each name, or for each part of a common name."""
+    part = F.pmod(F.xxhash64("text_hash"), F.coalesce("parts", F.lit(1)))
+    group = F.pmod(F.xxhash64("name", part), F.lit(groups))
+    return runs.join(common, "name", "left").withColumn("group", group).drop("parts")
+
+
+def first_elsewhere(docs: DataFrame, common: DataFrame, groups: int, length: int) -> DataFrame:
+    """For each group, the first document of its passages that other groups have too."""
+    names = docs.sparkSession.sparkContext.broadcast(common.select("name").toArrow()["name"].to_numpy().view(np.uint64))
+
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        powers = Powers()
+        for batch in (b.slice(i, 500) for b in batches for i in range(0, len(b), 500)):
+            rows, found, named = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
+            for row, text in enumerate(batch.column("text")):
+                data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
+                name, first, last = named_runs(data, length, powers)
+                chosen = np.isin(name, names.value)
+                if chosen.any():
+                    counts = (last - first)[chosen]
+                    at = np.arange(counts.sum()) + np.repeat(first[chosen] - np.cumsum(counts) + counts, counts)
+                    passage, where = np.unique(window_hashes(data, length, powers)[at], return_index=True)
+                    rows.append(np.full(len(passage), row))
+                    found.append(passage)
+                    named.append(np.repeat(name[chosen], counts)[where])
+            row = pa.array(np.concatenate(rows))
+            columns = {
+                "name": np.concatenate(named).view(np.int64),
+                "passage": np.concatenate(found).view(np.int64),
+                "text_hash": batch.column("text_hash").take(row),
+                "doc_id": batch.column("doc_id").take(row),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
+
+    schema = "name long, passage long, text_hash long, doc_id long"
+    found = dealt(docs.select("doc_id", "text_hash", "text").mapInArrow(passages, schema), common, groups)
+    firsts = found.groupBy("passage", "group").agg(F.min("doc_id").alias("doc_id"))
+    spread = firsts.groupBy("passage").agg(F.min("doc_id").alias("first_id"), F.collect_list("group").alias("groups"))
+    return spread.where(F.size("groups") > 1).select(F.explode("groups").alias("group"), "passage", "first_id")
+
+
 def earlier_passages(docs: DataFrame, texts: DataFrame, shared: DataFrame, length: int) -> DataFrame:
     """Byte ranges of each distinct text whose passages all start in an earlier document too."""
 
@@ -120,7 +172,7 @@ def earlier_passages(docs: DataFrame, texts: DataFrame, shared: DataFrame, lengt
             }
             yield pa.RecordBatch.from_pydict(columns)
 
-    def compare(rows: pa.Table) -> pa.Table:
+    def compare(rows: pa.Table, elsewhere: pa.Table) -> pa.Table:
         """Within a group of names: which passages start in a document with a smaller id too."""
         powers = Powers()
         sizes = np.array([len(c) for c in (x.as_buffer() for chunk in rows["context"].chunks for x in chunk)], np.int64)
@@ -135,6 +187,12 @@ def earlier_passages(docs: DataFrame, texts: DataFrame, shared: DataFrame, lengt
         new = np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]])
         earliest = np.empty(len(row), np.int64)
         earliest[order] = doc[order][np.flatnonzero(new)][np.cumsum(new) - 1]
+        if len(elsewhere):
+            passages = elsewhere["passage"].to_numpy().view(np.uint64)
+            by_hash = np.argsort(passages)
+            at = by_hash[np.minimum(np.searchsorted(passages, hashes, sorter=by_hash), len(passages) - 1)]
+            first = elsewhere["first_id"].to_numpy()[at]
+            earliest = np.where(passages[at] == hashes, np.minimum(first, earliest), earliest)
         gone = earliest < doc
         begins = gone & ~(np.concatenate([[False], gone[:-1]]) & (within > 0))
         stops = gone & ~(np.concatenate([gone[1:], [False]]) & (np.concatenate([within[1:], [0]]) > 0))
@@ -158,8 +216,13 @@ def earlier_passages(docs: DataFrame, texts: DataFrame, shared: DataFrame, lengt
         .mapInArrow(contexts, "name long, doc_id long, text_hash long, starts array<int>, context binary")
     )
     total = shared.agg(F.sum(F.size("names"))).first()[0] or 0
-    group = F.pmod(F.xxhash64("name"), F.lit(max(1, -(-total // GROUP_RUNS))))
-    ranges = around.groupBy(group.alias("group")).applyInArrow(compare, "text_hash long, start int, end int")
+    groups, common = max(1, -(-total // GROUP_RUNS)), common_names(shared)
+    runs, schema = dealt(around, common, groups).groupBy("group"), "text_hash long, start int, end int"
+    if common.isEmpty():
+        ranges = runs.applyInArrow(lambda rows: compare(rows, pa.table({})), schema)
+    else:
+        elsewhere = first_elsewhere(docs, common, groups, length).groupBy("group")
+        ranges = runs.cogroup(elsewhere).applyInArrow(compare, schema)
     return saved(ranges.groupBy("text_hash").agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
 
 

@@ -9,6 +9,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from salesmith.llm import chat, contamination, language, main_text, near_duplicates, neighbours, packing
@@ -100,6 +101,18 @@ def test_repeated_passages_match_a_scan_of_all_of_them(spark, texts):
         seen.update(passages)
 
 
+def test_passages_of_very_many_documents_are_compared_in_bounded_groups(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "PART_TEXTS", 20)
+    monkeypatch.setattr(repeated_text, "GROUP_RUNS", 50)
+    licence = sentence(8, 30)
+    texts = [(i, f"{sentence(100 + i, 20)} {licence} {sentence(300 + i % 7, 20)}") for i in range(200)]
+    test_repeated_passages_match_a_scan_of_all_of_them(spark, texts)
+    runs = spark.range(1000).select(F.lit(5).cast("long").alias("name"), F.col("id").alias("text_hash"))
+    shared = runs.select("text_hash", F.array("name").alias("names"))
+    sizes = repeated_text.dealt(runs, repeated_text.common_names(shared), 20).groupBy("group").count().collect()
+    assert sum(r["count"] for r in sizes) == 1000 and max(r["count"] for r in sizes) < 300
+
+
 def test_contamination_finds_whole_windows_only(spark):
     item = sentence(5, 20)
     part = " ".join(item.split()[3:16])
