@@ -18,6 +18,7 @@ from salesmith.llm import (
     near_duplicates,
     neighbours,
     packing,
+    periodic_runs,
     personal_data,
     repeated_text,
     secret_scan,
@@ -128,3 +129,21 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The article of every web page."""
     pages = main_text.extract_main_text(read_table(spark, root, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def run_digest(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document: their number, the one with most periods, and digests of all."""
+    marked = periodic_runs.mark_runs(docs.select("doc_id", "text"))
+    order = lambda r: F.struct((r["length"] / r["period"]).alias("exponent"), (-r["start"]).alias("start"), (-r["period"]).alias("period"), r["length"].alias("length"))
+    best = F.array_max(F.transform("runs", order))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return marked.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("best.start")).alias("start"),
+        "best.length",
+        (-F.col("best.period")).alias("period"),
+        F.expr("1000 * best.length div -best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
