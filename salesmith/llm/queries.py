@@ -14,6 +14,7 @@ from salesmith.llm import (
     chat,
     contamination,
     language,
+    licences,
     main_text,
     near_duplicates,
     neighbours,
@@ -147,3 +148,21 @@ def run_digest(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def documents_with_licences(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in every document: places of the short names, and the labels of all notices."""
+    marked = licences.find_licences(read_table(spark, root, "documents").select("doc_id", "text"))
+    found = F.col("licences.notices")
+    named = F.filter(found, lambda n: n["notice"] < len(licences.NAMES))
+    labels = lambda notices: F.array_join(F.array_sort(F.array_distinct(notices["label"])), ",")
+    return marked.select(
+        "doc_id",
+        F.col("licences.n_words").cast("long").alias("n_words"),
+        F.size(named).cast("long").alias("n_base"),
+        F.array_min(named["start"]).cast("long").alias("first_word"),
+        F.array_max(named["start"]).cast("long").alias("last_word"),
+        labels(named).alias("base_labels"),
+        labels(found).alias("labels"),
+        "licences.score",
+    )
