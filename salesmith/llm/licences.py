@@ -1,7 +1,7 @@
 """Finds licence notices in texts through the rarest words of known notices.
 
-Every notice is indexed by its rarest words, as counted over all texts, each with its place
-in the notice.  Where such a word stands in a text, its postings say where the notice would
+Every notice is indexed by the rarest words of its key phrase, as counted over all texts,
+each with its place in the notice.  Where such a word stands in a text, its postings say where the notice would
 begin; places on which two words agree are compared with the notice's key phrase, which
 must stand there word for word.  All steps are expressions within a row, so texts are
 never shuffled.
@@ -30,6 +30,11 @@ class Notice:
     text: str
     key: str
 
+    @property
+    def offset(self) -> int:
+        """The word of the wording at which the key phrase begins."""
+        return f" {self.text} ".index(f" {self.key} ") and f" {self.text} ".split(f" {self.key} ")[0].count(" ")
+
 
 #: Short names of licences; the whole phrase counts.
 NAMES = [Notice(label, text, text) for text, label in [
@@ -79,9 +84,9 @@ def find_licences(docs: DataFrame, notices: list[Notice] | None = None, into: st
     rarity = word_rarity(docs, notices)
     postings: dict[str, list[int]] = {}
     for i, notice in enumerate(notices):
-        words = notice.text.split()
+        words = notice.key.split()
         for rare in sorted(set(words), key=lambda w: (-rarity[w], w))[:RARE_WORDS]:
-            postings.setdefault(rare, []).extend(i * PLACE - at for at, w in enumerate(words) if w == rare)
+            postings.setdefault(rare, []).extend(i * PLACE - notice.offset - at for at, w in enumerate(words) if w == rare)
     index = F.create_map(*[c for w, places in postings.items() for c in (F.lit(w), F.array(*[F.lit(p) for p in places]))])
 
     words, first = F.col("words"), (F.element_at("words", 1) == "").cast("int")
@@ -93,7 +98,7 @@ def find_licences(docs: DataFrame, notices: list[Notice] | None = None, into: st
     weights = F.array(*[F.array(*[F.lit(rarity[w] + 1e-9) for w in n.text.split()]) for n in notices])
     keys = F.array(*[F.array(*map(F.lit, n.key.split())) for n in notices])
     labels = F.array(*[F.lit(n.label) for n in notices])
-    offsets = F.array(*[F.lit(f" {n.text} ".split(f" {n.key} ")[0].count(" ") if not n.text.startswith(n.key) else 0) for n in notices])
+    offsets = F.array(*[F.lit(n.offset) for n in notices])
 
     def place(code: Column) -> Column:
         notice = F.floor(code / PLACE).cast("int")

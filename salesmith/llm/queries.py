@@ -23,6 +23,7 @@ from salesmith.llm import (
     personal_data,
     repeated_text,
     secret_scan,
+    token_alignment,
 )
 from salesmith.llm.shared import read_table
 
@@ -166,3 +167,9 @@ def documents_with_licences(spark: SparkSession, root: str) -> DataFrame:
         labels(found).alias("labels"),
         "licences.score",
     )
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of the byte-level and the sentencepiece vocabulary overlap in every document."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_alignment.align_tokens(read_table(spark, root, "documents"), tokenizer_file(), model)
