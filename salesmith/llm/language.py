@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,7 +86,7 @@ class Scorer(dict):
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and its posterior probability; ``und`` and 0 without any letter."""
-        words = [w for w in WORD.findall((text or "").lower()) if w.isalpha()]
+        words = [w for w in WORD.findall((text or "").lower()) if w.isalpha() or any(map(str.isalpha, w))]
         if not words or not self.model.languages:
             return UNDETERMINED, 0.0
         total = np.zeros(len(self.model.languages))
@@ -119,24 +120,20 @@ def train(labelled: DataFrame, sample_docs: int = 20_000, most_units: int = 50_0
     counts = saved(counts)
     totals = {(r["lang"], r["size"]): r["n"] for r in counts.groupBy("lang", "size").agg(F.sum("n").alias("n")).collect()}
     languages = sorted({lang for lang, _ in totals})
-    units: list[dict[str, int]] = [{} for _ in range(LONGEST_GRAM + 1)]
     rank = F.row_number().over(Window.partitionBy("lang", "size").orderBy(F.desc("n"), "unit"))
-    kept = counts.withColumn("rank", rank).where(F.col("rank") <= most_units).drop("rank").collect()
-    for r in kept:
-        units[r["size"]].setdefault(r["unit"], 0)
-    place = 0
-    for known_units in units:
-        for unit in known_units:
-            known_units[unit] = place
-            place += 1
-    table = np.zeros((place, len(languages)))
-    for r in kept:
-        table[units[r["size"]][r["unit"]], languages.index(r["lang"])] = r["n"]
-    for size, known_units in enumerate(units):
-        rows = slice(min(known_units.values(), default=0), min(known_units.values(), default=0) + len(known_units))
+    kept = counts.withColumn("rank", rank).where(F.col("rank") <= most_units).drop("rank").toArrow()
+    units: list[dict[str, int]] = []
+    tables = [np.empty((0, len(languages)))]
+    for size in range(LONGEST_GRAM + 1):
+        rows = kept.filter(pc.equal(kept["size"], size))
+        names = rows["unit"].combine_chunks().dictionary_encode()
+        spoken = pc.index_in(rows["lang"], pa.array(languages, pa.string())).to_numpy()
+        table = np.zeros((len(names.dictionary), len(languages)))
+        table[names.indices.to_numpy(), spoken] = rows["n"].to_numpy()
         whole = np.array([totals.get((lang, size), 0) for lang in languages])
-        table[rows] = np.log((table[rows] + 0.5) / (whole + 0.5 * len(known_units) + 1))
-    return Model(languages, units, table)
+        units.append({unit: i for i, unit in enumerate(names.dictionary.to_pylist(), sum(map(len, units)))})
+        tables.append(np.log((table + 0.5) / (whole + 0.5 * len(table) + 1)))
+    return Model(languages, units, np.concatenate(tables))
 
 
 def identify(docs: DataFrame, model: Model, into: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:

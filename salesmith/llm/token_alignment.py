@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from salesmith.llm.packing import ByteEncoder
 from salesmith.llm.shared import saved
 
-BUNDLE_BYTES = 16_000_000
+BUNDLE_BYTES = 6_000_000
 PIECE_STEPS = 1 << 16
 PART = re.compile(r"(?<=\S) ")
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
