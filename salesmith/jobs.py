@@ -22,6 +22,7 @@ from salesmith.plans import (
     lookups,
     matching,
     models,
+    nightly,
     publish,
     reports,
     sketches,
@@ -503,3 +504,12 @@ def monthly_commission_statement(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_segment_sales(spark: SparkSession, root: str, grain: str = "quarter") -> DataFrame:
     return reports.customer_segment_sales(load_tables(spark, root), grain)
+
+
+# ----------------------------------------------------------------- the whole store
+
+
+def nightly_update(spark: SparkSession, root: str, as_of: str = "2025-01-06", store: str | None = None) -> DataFrame:
+    """Apply a night's changes, sales and sign-ups to the store as one version, reports included."""
+    intakes = (load_intake(spark, root, name) for name in ("change_requests", "order_feed", "signup_batches"))
+    return nightly.nightly_update(spark, store or new_folder(spark, "nightly"), load_tables(spark, root), *intakes, as_of)

@@ -249,9 +249,9 @@ RECORDED_COLUMNS = [
 def record_sales_from_feed(t: SalesTables, feed: DataFrame, as_of, recorded: DataFrame | None = None) -> DataFrame:
     """Accepted current feed lines with new order and line ids.
 
-    ``recorded`` (order_ref, line_no) lists lines already recorded by an
-    earlier run; they are skipped, so re-running on the same feed adds
-    nothing twice.  Rejected lines are available from
+    ``recorded`` (order_ref, line_no, order_id) lists lines already recorded by
+    an earlier run; they are skipped, so re-running on the same feed adds
+    nothing twice, and a later line of a recorded order joins that order.  Rejected lines are available from
     :func:`checked_feed_lines` with their rule names.
     """
     return accepted_feed_lines(t, feed, as_of, recorded).select(*RECORDED_COLUMNS)
@@ -264,8 +264,13 @@ def accepted_feed_lines(t: SalesTables, feed: DataFrame, as_of, recorded: DataFr
         checked = checked.join(recorded.select("order_ref", "line_no"), ["order_ref", "line_no"], "left_anti")
     ensure_checkpoint_dir(checked.sparkSession)
     ok = checked.where((F.size("header_errors") == 0) & (F.size("line_errors") == 0)).checkpoint(eager=True)
-    orders = _order_ids(ok.select("order_ref").distinct(), t)
-    lines = ok.join(orders, "order_ref")
+    refs = ok.select("order_ref").distinct()
+    if recorded is None:
+        orders = _order_ids(refs, t)
+    else:
+        known = recorded.groupBy("order_ref").agg(F.min("order_id").alias("order_id"))
+        orders = _order_ids(refs.join(known, "order_ref", "left_anti"), t).unionByName(known)
+    lines = ok.join(orders.select("order_ref", "order_id"), "order_ref")
     with_ids = assign_ids(
         lines, "order_detail_id", ["order_ref", "line_no"], last_key(t, "order_details")
     )

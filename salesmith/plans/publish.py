@@ -49,6 +49,23 @@ def ingest_signups_into(spark: SparkSession, store: str, signups: DataFrame, as_
     return accepted
 
 
+def new_headers(accepted: DataFrame, recorded: DataFrame | None) -> DataFrame:
+    """One order header for each order of ``accepted`` lines that no earlier run has recorded."""
+    if recorded is not None:
+        accepted = accepted.join(recorded.select("order_id").distinct(), "order_id", "left_anti")
+    return accepted.select(
+        "order_id",
+        "customer_id",
+        "sales_rep_id",
+        "order_date",
+        F.lit(None).cast("date").alias("required_date"),
+        F.lit(None).cast("date").alias("shipped_date"),
+        "order_status",
+        "payment_method",
+        "payment_status",
+    ).dropDuplicates(["order_id"])
+
+
 def record_feed_into(spark: SparkSession, store: str, feed: DataFrame, as_of) -> DataFrame:
     """Append accepted feed orders and lines to the store; quarantine the rest.
 
@@ -65,18 +82,7 @@ def record_feed_into(spark: SparkSession, store: str, feed: DataFrame, as_of) ->
     checked.where((F.size("header_errors") > 0) | (F.size("line_errors") > 0)).select(
         "order_ref", "line_no", "feed_line_id", "header_errors", "line_errors"
     ).write.parquet(f"{store.rstrip('/')}/_quarantine/feed/run={run}")
-    headers = accepted.select(
-        "order_id",
-        "customer_id",
-        "sales_rep_id",
-        "order_date",
-        F.lit(None).cast("date").alias("required_date"),
-        F.lit(None).cast("date").alias("shipped_date"),
-        "order_status",
-        "payment_method",
-        "payment_status",
-    ).dropDuplicates(["order_id"])
-    append_table("order_headers", headers, store)
+    append_table("order_headers", new_headers(accepted, done), store)
     append_table("order_details", accepted, store)
     accepted.select(*intake.RECORDED_COLUMNS).withColumn("run", F.lit(run)).write.mode("append").parquet(
         f"{store.rstrip('/')}/{LEDGER}"
