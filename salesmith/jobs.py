@@ -513,3 +513,17 @@ def nightly_update(spark: SparkSession, root: str, as_of: str = "2025-01-06", st
     """Apply a night's changes, sales and sign-ups to the store as one version, reports included."""
     intakes = (load_intake(spark, root, name) for name in ("change_requests", "order_feed", "signup_batches"))
     return nightly.nightly_update(spark, store or new_folder(spark, "nightly"), load_tables(spark, root), *intakes, as_of)
+
+
+def merge_duplicate_customers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return matching.merge_duplicate_customers(load_tables(spark, root), out or new_folder(spark, "merged-customers"))
+
+
+def target_coverage_gaps(
+    spark: SparkSession, root: str, first_day: str = "2023-01-01", last_day: str = "2025-03-31"
+) -> DataFrame:
+    return targets.target_coverage_gaps(load_tables(spark, root), first_day, last_day)
+
+
+def customer_base_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.customer_base_by_month(load_intake(spark, root, "customer_status_changes"))

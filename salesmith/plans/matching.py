@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from salesmith.functions.parsing import email_key
 from salesmith.operators.components import components
-from salesmith.sources.tables import SalesTables
+from salesmith.sources.layout import require_new, write_table
+from salesmith.sources.tables import SalesTables, read_table, table_path
 
 
 def customer_link_keys(customers: DataFrame) -> DataFrame:
@@ -39,3 +40,32 @@ def customer_duplicate_clusters(t: SalesTables) -> DataFrame:
         .where(F.col("cluster_size") >= 2)
         .select(F.col("node").alias("customer_id"), F.col("component").alias("cluster_id"), "cluster_size")
     )
+
+
+def merge_duplicate_customers(t: SalesTables, out: str) -> DataFrame:
+    """One customer per cluster of duplicates, holding the orders of all its members.
+
+    A merged customer has the cluster's smallest id, and in every other column the value of
+    the member with the lowest id that has one.  Writes the changed customers and order
+    headers and the ``customer_map`` from old to new ids to the new folder ``out``.
+    Returns the customers with the number of records and of orders each now stands for.
+    """
+    spark = t.customers.sparkSession
+    require_new(spark, out)
+    clusters = customer_duplicate_clusters(t).select("customer_id", F.col("cluster_id").alias("new_id"))
+    clusters.write.parquet(f"{out}/customer_map.parquet")
+    moved = spark.read.parquet(f"{out}/customer_map.parquet")
+    new_id = F.coalesce("new_id", "customer_id").alias("customer_id")
+
+    columns = [c for c in t.customers.columns if c != "customer_id"]
+    first = lambda c: F.min(F.when(F.col(c).isNotNull(), F.struct("customer_id", c)))[c].alias(c)
+    merged = t.customers.join(moved, "customer_id", "left").withColumn("new_id", new_id)
+    merged = merged.groupBy("new_id").agg(*[first(c) for c in columns], F.count("*").alias("merged_records"))
+    merged = merged.withColumnRenamed("new_id", "customer_id").checkpoint(eager=True)
+    write_table("customers", merged, table_path(out, "customers"))
+    heads = t.order_headers.join(moved, "customer_id", "left").withColumn("customer_id", new_id)
+    write_table("order_headers", heads, table_path(out, "order_headers"))
+
+    orders = read_table(spark, out, "order_headers").groupBy("customer_id").agg(F.count("*").alias("orders"))
+    counted = merged.join(orders, "customer_id", "left").withColumn("orders", F.coalesce("orders", F.lit(0)))
+    return counted.select(*t.customers.columns, "merged_records", "orders")

@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmith.functions.measures import kept_strict, line_revenue, money_sum_or_zero, percent_of, times_rate
@@ -201,3 +201,29 @@ def team_rollup(t: SalesTables) -> DataFrame:
         )
     )
     return rolled.select("sales_rep_id", F.col("team_size").cast("bigint"), "team_revenue")
+
+
+def target_coverage_gaps(t: SalesTables, first_day: str | dt.date, last_day: str | dt.date) -> DataFrame:
+    """Stretches of days within a span on which an active rep has no target of its own.
+
+    Targets are first reduced to the latest end per rep and start day, so a rep has no more
+    rows than the span has days.  A gap is what lies between the latest end so far and the
+    next start; a mark after the last day closes the final one.
+    """
+    first, last = F.lit(str(first_day)).cast("date"), F.lit(str(last_day)).cast("date")
+    active = t.sales_team.where("is_active").select("sales_rep_id")
+    targets = t.sales_targets.where((F.col("start_date") <= F.col("end_date")) & (F.col("start_date") <= last) & (F.col("end_date") >= first))
+    covered = (
+        targets.groupBy("sales_rep_id", F.greatest("start_date", first).alias("start"))
+        .agg(F.max("end_date").alias("end"))
+        .join(active, "sales_rep_id", "left_semi")
+    )
+    marks = active.select("sales_rep_id", F.date_add(last, 1).alias("start"), F.date_add(last, 1).alias("end"))
+    earlier = Window.partitionBy("sales_rep_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.coalesce(F.max("end").over(earlier), F.date_sub(first, 1))
+    return (
+        covered.unionByName(marks)
+        .select("sales_rep_id", F.date_add(reached, 1).alias("gap_start"), F.date_sub("start", 1).alias("gap_end"))
+        .where("gap_start <= gap_end")
+        .withColumn("gap_days", (F.datediff("gap_end", "gap_start") + 1).cast("int"))
+    )

@@ -150,6 +150,14 @@ CHANGE_REQUESTS = _schema(
     ("new_value", StringType()),
 )
 
+STATUS_CHANGES = _schema(
+    ("change_id", LongType()),
+    ("customer_id", LongType()),
+    ("changed_at", TimestampNTZType()),
+    ("old_status", StringType()),
+    ("new_status", StringType()),
+)
+
 STORED_TABLES: dict[str, StructType] = {
     "customers": CUSTOMERS,
     "sales_team": SALES_TEAM,
@@ -163,6 +171,7 @@ INTAKE_TABLES: dict[str, StructType] = {
     "signup_batches": SIGNUP_BATCHES,
     "order_feed": ORDER_FEED,
     "change_requests": CHANGE_REQUESTS,
+    "customer_status_changes": STATUS_CHANGES,
 }
 
 # Each stored table's key is its first column.
