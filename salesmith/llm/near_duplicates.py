@@ -5,9 +5,11 @@ exponential variables.  Bands of equal registers bring likely pairs together, a
 likelihood of two sketches rules out pairs that are surely too different, and the full
 sets decide.  Equal sets are one node throughout.
 
-In each bucket all nodes are first compared with its smallest node only.  Where a bucket
-still holds several components, the nodes of the smaller one are compared with all
-nodes of the larger one, in blocks of bounded size that report one link per node.  So
+In each bucket all nodes are first compared with one node only, the one that shares most
+buckets with others: edited copies are closer to their original than to each other, and
+the original has most company.  Where a bucket still holds several components, the nodes of the smaller one are compared with all
+nodes of the larger one, in blocks of bounded size that report one link per node; in
+buckets of many components only where their sketches are alike.  So
 no link between components that share a bucket is lost, and no group is paired in full.
 """
 
@@ -21,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmith.llm.shared import saved
+from salesmith.llm.shared import broadcast_if_small, saved
 from salesmith.llm.shingles import STEP, WordHashes, mix, shingle_set
 from salesmith.operators.components import connected
 
@@ -29,6 +31,9 @@ BANDS, BAND_ROWS = 48, 6
 REGISTERS = BANDS * BAND_ROWS
 BASE, RATE = 1.02, 20.0
 BLOCK_NODES = 1000
+DOUBT = 14
+FEW_KINDS = 8
+PAIRS_AT_ONCE = 20_000
 
 
 def registers(shingles: np.ndarray) -> np.ndarray:
@@ -55,10 +60,10 @@ def bands(sketch: np.ndarray) -> list[int]:
     return [xxhash.xxh64_intdigest(part.tobytes(), seed=i) - 2**63 for i, part in enumerate(sketch.reshape(BANDS, -1))]
 
 
-def may_reach(one: np.ndarray, others: np.ndarray, size: int, sizes: np.ndarray, threshold: float) -> np.ndarray:
+def may_reach(one: np.ndarray, others: np.ndarray, size: int | np.ndarray, sizes: np.ndarray, threshold: float) -> np.ndarray:
     """Whether the similarity of two sets may reach ``threshold``, by the likelihood of their registers.
 
-    False only where some lower similarity is over e^14 times as likely as any that does.
+    False only where some lower similarity is over e^DOUBT times as likely as any that does.
     """
     more, less = (one > others).sum(axis=1), (one < others).sum(axis=1)
     u = size / (size + sizes)
@@ -73,7 +78,12 @@ def may_reach(one: np.ndarray, others: np.ndarray, size: int, sizes: np.ndarray,
     low = np.minimum(limit, threshold)
     under = np.max([likelihood(low * part) for part in np.linspace(0, 1, 33)], axis=0)
     over = np.max([likelihood(low + (limit - low) * part) for part in np.linspace(0, 1, 9)], axis=0)
-    return (limit >= threshold - 1e-9) & (over >= under - 14)
+    return (limit >= threshold - 1e-9) & (over >= under - DOUBT)
+
+
+def fewest_equal(percent: int) -> float:
+    """Equal registers that sets of this similarity fall below with a chance of about e^-DOUBT at most."""
+    return REGISTERS * percent / 100 - np.sqrt(2 * DOUBT * REGISTERS * percent * (100 - percent)) / 100
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -119,6 +129,47 @@ def decode(batch: pa.RecordBatch | pa.Table, sets: str, sketches: str) -> tuple[
     return found, np.frombuffer(data, "<i2").reshape(-1, REGISTERS)
 
 
+def likely_components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``node`` and the other ``component`` of its buckets that may hold a similar node, by their sketches.
+
+    Nodes outside the component of a bucket's hub are compared with all nodes of the bucket,
+    in tiles of at most about BLOCK_NODES by BLOCK_NODES.  Blocks of the hub's component have
+    negative numbers and never meet each other.
+    """
+    main = members.where("node = hub").select("band", F.col("component").alias("main"))
+    sided = members.join(main, "band").withColumn("inside", F.col("component") == F.col("main"))
+    blocks = [F.ceil(F.count_if(side) / BLOCK_NODES).cast("int") for side in (F.col("inside"), ~F.col("inside"))]
+    counted = sided.groupBy("band").agg(blocks[0].alias("ins"), blocks[1].alias("outs"))
+    spot = F.xxhash64("node")
+    homes = sided.join(counted, "band").withColumn(
+        "home", F.when(F.col("inside"), -1 - F.pmod(spot, "ins")).otherwise(F.pmod(spot, "outs")).cast("int")
+    )
+    first = F.when(F.col("inside"), F.lit(0)).otherwise(-F.col("ins"))
+    met = homes.withColumn("other", F.explode(F.sequence(first, F.col("outs") - 1)))
+    met = met.select("node", "component", "band", "home", F.greatest("home", "other").alias("i"), F.least("home", "other").alias("j"))
+    known = sets.select("node", (F.octet_length("shingles") / 8).cast("long").alias("n_shingles"), "sketch")
+
+    def meet(rows: pa.Table) -> pa.Table:
+        node, component, home, sizes = (rows[c].to_numpy() for c in ("node", "component", "home", "n_shingles"))
+        sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), "<i2").reshape(-1, REGISTERS)
+        there = np.flatnonzero(home == home.min())
+        theirs, pairs, found = sketches[there], [np.empty((0, 2), np.int64)], set()
+        for r in np.flatnonzero(home == home.max()):
+            near = (component[there] != component[r]) & ((home[there] != home[r]) | (node[there] < node[r]))
+            near &= 100 * np.minimum(sizes[there], sizes[r]) >= percent * np.maximum(sizes[there], sizes[r])
+            near = np.flatnonzero(near)
+            near = there[near[(theirs[near] == sketches[r]).sum(axis=1) >= fewest_equal(percent)]]
+            pairs.append(np.column_stack([np.full(len(near), r), near]))
+        one, other = np.concatenate(pairs).T
+        for at in range(0, len(one), PAIRS_AT_ONCE):
+            a, b = one[at : at + PAIRS_AT_ONCE], other[at : at + PAIRS_AT_ONCE]
+            likely = may_reach(sketches[a], sketches[b], sizes[a], sizes[b], percent / 100)
+            found.update(zip(node[a[likely]].tolist(), component[b[likely]].tolist()))
+        return pa.table({"node": pa.array([n for n, _ in found], pa.int64()), "component": pa.array([c for _, c in found], pa.int64())})
+
+    return met.join(known, "node").groupBy("band", "i", "j").applyInArrow(meet, "node long, component long")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with ``n_shingles``, ``component_id`` and ``leads``.
 
@@ -137,10 +188,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     nodes = saved(nodes.withColumn("node", F.monotonically_increasing_id()))
 
     banded = nodes.select("node", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub <> last")
-    buckets = saved(banded.join(shared.select("band", "hub"), "band"))
+    crowds = banded.groupBy("band").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    shared = saved(banded.join(crowds, "band"))
+    company = shared.groupBy("node").agg(F.sum("crowd").alias("company"))
+    hubs = shared.join(company, "node").groupBy("band").agg(F.max(F.struct("company", "node")).alias("most"))
+    buckets = saved(shared.join(hubs, "band").select("node", "band", F.col("most.node").alias("hub")))
 
     texts = nodes.join(buckets.select("node").distinct(), "node", "left_semi").select("node", "first.*")
+    texts = broadcast_if_small(texts)
     same_row = source.doc_id.eqNullSafe(texts.doc_id) & source.text_hash.eqNullSafe(texts.text_hash)
     sets = source.join(texts, same_row).select("node", "text").mapInArrow(
         full_sets(words), "node long, shingles binary, sketch binary"
@@ -162,19 +217,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links = saved(stars.join(mine, "a").join(hubs, "b").mapInArrow(confirm, "a long, b long"))
 
     labels = connected(links)
-    members = buckets.select("node", "band").join(labels, "node", "left")
-    members = saved(members.select("node", "band", F.coalesce("component", "node").alias("component")))
+    members = buckets.join(labels, "node", "left")
+    members = saved(members.select("node", "band", "hub", F.coalesce("component", "node").alias("component")))
     in_sets = members.select("node", "component").distinct()
     sizes = saved(in_sets.groupBy("component").agg(F.count("*").alias("size")))
-    ranked = members.join(sizes, "component").select("node", "band", F.struct("size", "component").alias("own"))
-    largest = ranked.groupBy("band").agg(F.max("own").alias("top"), F.min("own").alias("low"), F.collect_set("own").alias("all"))
-    asked = (
-        ranked.join(largest.where("top <> low"), "band")
-        .select("node", "own", F.explode("all").alias("target"))
-        .where("own < target")
-        .select("node", F.col("target.component").alias("component"), F.col("target.size").alias("size"))
-        .distinct()
-    )
+    kinds = members.select("band", "component").distinct().groupBy("band").agg(F.count("*").alias("kinds"))
+    kinds = saved(kinds.where("kinds > 1"))
+    ranked = members.join(kinds.where(F.col("kinds") <= FEW_KINDS), "band").join(sizes, "component")
+    ranked = ranked.select("node", "band", F.struct("size", "component").alias("own"))
+    few = ranked.join(ranked.groupBy("band").agg(F.collect_set("own").alias("all")), "band")
+    few = few.select("node", "own", F.explode("all").alias("target")).where("own < target").select("node", "target.component")
+    many = members.join(kinds.where(F.col("kinds") > FEW_KINDS).select("band"), "band")
+    asked = saved(few.union(likely_components(many, sets, percent)).distinct().join(sizes, "component"))
     place = ["component", "block"]
     blocks = F.ceil(F.col("size") / BLOCK_NODES).cast("int")
     asking = asked.select("node", "component", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
@@ -188,8 +242,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             sets, sketches = decode(left, "shingles", "sketch")
             sizes, ids = np.array([len(s) for s in sets]), left["node"].to_pylist()
             for node, own, sketch in zip(right["node"].to_pylist(), *decode(right, "shingles", "sketch")):
-                likely = np.flatnonzero(may_reach(sketch, sketches, len(own), sizes, percent / 100))
-                nearest = likely[np.argsort(-(sketches[likely] == sketch).sum(axis=1), kind="stable")]
+                fit = np.flatnonzero(100 * np.minimum(sizes, len(own)) >= percent * np.maximum(sizes, len(own)))
+                equal = (sketches[fit] == sketch).sum(axis=1)
+                fit, equal = fit[equal >= fewest_equal(percent)], equal[equal >= fewest_equal(percent)]
+                likely = may_reach(sketch, sketches[fit], len(own), sizes[fit], percent / 100) if len(fit) else []
+                nearest = fit[likely][np.argsort(-equal[likely], kind="stable")] if len(fit) else fit
                 hit = next((i for i in nearest if similar(own, sets[i], percent)), None)
                 if hit is not None:
                     found.append((node, ids[hit]))
