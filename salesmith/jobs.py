@@ -9,12 +9,15 @@ Jobs that publish files write below the session's shared folder (see
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmith.operators import hierarchy
 from salesmith.plans import (
     analytics,
     baskets,
+    catalog,
     changes,
     datasets,
     intake,
@@ -345,7 +348,15 @@ def apply_change_requests(spark: SparkSession, root: str, out: str | None = None
 
 
 def load_sales_tables(spark: SparkSession, root: str) -> DataFrame:
-    return datasets.load_report(load_tables(spark, root))
+    return datasets.load_report(load_tables(spark, root, every_file=True))
+
+
+def reset_dataset(spark: SparkSession, root: str, dataset: str | None = None) -> DataFrame:
+    """Reset a catalog dataset; without a name, a new one filled with the tables under ``root``."""
+    if dataset is None:
+        dataset = f"sales_{uuid.uuid4().hex[:12]}"
+        catalog.create_dataset(load_tables(spark, root), dataset)
+    return catalog.reset_dataset(spark, dataset)
 
 
 def register_report_views(spark: SparkSession, root: str) -> DataFrame:

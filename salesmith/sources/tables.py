@@ -8,6 +8,7 @@ into nulls that the reports would then count as missing data.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,16 +91,25 @@ def check_schema(name: str, found: StructType, declared: StructType) -> None:
         )
 
 
-def read_table(spark: SparkSession, root: str, name: str, path: str | None = None) -> DataFrame:
+def read_table(
+    spark: SparkSession, root: str, name: str, path: str | None = None, every_file: bool = False
+) -> DataFrame:
     """Read one stored or intake table, checked against its declared schema.
 
     Only the Parquet footers are consulted for the check; the data itself is
-    read lazily, so filters and column pruning still reach the scan.
+    read lazily, so filters and column pruning still reach the scan.  By default
+    one footer stands for all; with ``every_file`` Spark reads all of them in
+    parallel, and any file with another type or an extra column fails the read.
+    A file that lacks a column is not noticed and reads as null there.
     """
     declared = schemas.STORED_TABLES.get(name) or schemas.INTAKE_TABLES[name]
     location = path or table_path(root, name)
     try:
-        df = spark.read.parquet(location)
+        df = spark.read.option("mergeSchema", every_file).parquet(location)
+    except Py4JJavaError as exc:
+        if "CANNOT_MERGE_SCHEMAS" not in str(exc):
+            raise
+        raise SchemaMismatch(f"{name}: the stored files have columns of different types") from exc
     except AnalysisException as exc:
         # An existing folder without data files holds an empty table.
         if "UNABLE_TO_INFER_SCHEMA" not in str(exc):
@@ -127,11 +137,11 @@ def read_last_ids(spark: SparkSession, root: str) -> dict[str, int]:
     return {r["table_name"]: int(r["last_id"]) for r in spark.read.json(path).collect()}
 
 
-def load_tables(spark: SparkSession, root: str) -> SalesTables:
+def load_tables(spark: SparkSession, root: str, every_file: bool = False) -> SalesTables:
     """Typed scan of the six stored tables under ``root``, each read on first use."""
 
     def loader(name: str):
-        return lambda: read_table(spark, root, name)
+        return lambda: read_table(spark, root, name, every_file=every_file)
 
     return SalesTables(*(loader(name) for name in SalesTables.NAMES), last_ids=read_last_ids(spark, root))
 
