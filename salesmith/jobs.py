@@ -30,6 +30,7 @@ from salesmith.plans import (
     reports,
     sketches,
     targets,
+    upkeep,
 )
 from salesmith.session import new_folder
 from salesmith.streaming import feeds
@@ -538,3 +539,19 @@ def target_coverage_gaps(
 
 def customer_base_by_month(spark: SparkSession, root: str) -> DataFrame:
     return analytics.customer_base_by_month(load_intake(spark, root, "customer_status_changes"))
+
+
+def revenue_bridge(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.revenue_bridge(load_tables(spark, root))
+
+
+def late_order_lines_by_rep(spark: SparkSession, root: str) -> DataFrame:
+    return intake.late_order_lines_by_rep(load_intake(spark, root, "order_feed"))
+
+
+def standardise_provinces(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return upkeep.standardise_provinces(load_tables(spark, root), out or new_folder(spark, "provinces"))
+
+
+def hand_over_rep_accounts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return upkeep.hand_over_rep_accounts(load_tables(spark, root), out or new_folder(spark, "handed-over"))

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmith.functions import parsing as P
+from salesmith.functions.measures import month_label
 from salesmith.operators.keys import assign_ids, first_flag, latest_per_key
 from salesmith.sources import schemas
 from salesmith.session import ensure_checkpoint_dir
@@ -111,6 +112,24 @@ def late_feed_lines(feed: DataFrame, grace_days: int = 8) -> DataFrame:
     )
 
 
+def late_order_lines_by_rep(feed: DataFrame, grace_days: int = 8) -> DataFrame:
+    """Per rep and order month: all feed lines, those that :func:`late_feed_lines` lists, and the longest delay.
+
+    Lines without a valid order date are left out; those without a valid rep form one group.
+    """
+    late = late_feed_lines(feed, grace_days).select("feed_line_id", "days_late")
+    lines = distinct_messages(feed).select(
+        "feed_line_id", P.to_id("sales_rep_id").alias("sales_rep_id"), month_label(P.to_date("order_date")).alias("month")
+    )
+    marked = lines.where(F.col("month").isNotNull()).join(late, "feed_line_id", "left")
+    return marked.groupBy("sales_rep_id", "month").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count("days_late").alias("late_lines"),
+        (F.count("days_late") / F.count(F.lit(1))).alias("late_share"),
+        F.max("days_late").alias("max_days_late"),
+    )
+
+
 def _with_order_header(current: DataFrame) -> DataFrame:
     """Current lines with the header fields of their order's newest current line."""
     head = latest_per_key(
