@@ -80,3 +80,26 @@ def test_recent_window_pushes_date_to_scan(spark):
 def test_scans_read_only_needed_columns(spark):
     text = plan(jobs.monthly_category_sales(spark, data_root("sf0.001")))
     assert "description" not in text and "payment_method" not in text
+
+
+@pytest.mark.parametrize(
+    ("name", "key", "table", "column"),
+    [
+        ("lines_by_order", 1000000, "order_details", "order_id"),
+        ("lines_by_order", None, "order_details", "order_id"),
+        ("lines_by_product_name", "Vantor Notebook 14", "order_details", "product_id"),
+        ("performance_for_rep", 3, "order_headers", "sales_rep_id"),
+        ("lifetime_value_for_customer", 1000000, "order_headers", "customer_id"),
+    ],
+)
+def test_lookups_push_their_key_to_the_scan(spark, name, key, table, column):
+    text = plan(getattr(jobs, name)(spark, data_root("sf0.001"), key))
+    scans = [line.split("PushedFilters:")[1] for line in text.splitlines() if f"{table}.parquet" in line]
+    assert scans and all(f"EqualTo({column}," in pushed for pushed in scans)
+
+
+def test_one_reps_lines_are_picked_before_they_are_summed(spark):
+    optimized = jobs.performance_for_rep(spark, data_root("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    lines = optimized.splitlines()
+    semi = next(i for i, line in enumerate(lines) if "Join LeftSemi" in line)
+    assert any("Aggregate [order_id" in line for line in lines[:semi])
