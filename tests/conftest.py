@@ -66,8 +66,8 @@ def edge(spark) -> SalesTables:
         spark,
         schemas.CUSTOMERS,
         [
-            (1, "Acme Corp", "John Doe", "a@x.com", None, None, None, "Ontario", "M4B", "Canada", "Enterprise", day("2025-01-05"), "Active"),
-            (2, "Bold Ltd", "ann johnson", "b@x.com", None, None, None, "NL", "A1A", "Canada", "SMB", day("2025-01-20"), "Active"),
+            (1, "Fenwick Tools", "Ira Okafor", "a@x.com", None, None, None, "Ontario", "M4B", "Canada", "Enterprise", day("2025-01-05"), "Active"),
+            (2, "Bold Ltd", "lotte okafor", "b@x.com", None, None, None, "NL", "A1A", "Canada", "SMB", day("2025-01-20"), "Active"),
             (3, "Cove Inc", None, "c@x.com", None, None, None, "Newfoundland and Labrador", "A1B", "Canada", "Individual", day("2025-02-01"), "Active"),
             (4, "Individual", "Wei Lee", "d@x.com", None, None, None, None, "10001", "USA", "Individual", day("2025-02-02"), "Active"),
         ],
@@ -76,7 +76,7 @@ def edge(spark) -> SalesTables:
         spark,
         schemas.SALES_TEAM,
         [
-            (1, "Sarah", "Collins", "s1@x.com", None, day("2020-01-01"), "Ontario", None, None, D("50000.00"), D("0.050"), True),
+            (1, "Nadia", "Brandt", "s1@x.com", None, day("2020-01-01"), "Ontario", None, None, D("50000.00"), D("0.050"), True),
             (2, "Tom", "Reed", "s2@x.com", None, day("2020-01-01"), "Ontario", 1, None, D("50000.00"), D("0.100"), True),
             (3, "Uma", "Shah", "s3@x.com", None, day("2020-01-01"), "Quebec", 1, None, D("50000.00"), D("0.050"), True),
             (4, "Vic", "Tran", "s4@x.com", None, day("2020-01-01"), "Quebec", 2, None, D("50000.00"), D("0.050"), True),
@@ -86,8 +86,8 @@ def edge(spark) -> SalesTables:
         spark,
         schemas.PRODUCTS,
         [
-            (1, "Widget A", "Electronics", None, D("100.00"), D("60.00"), None, True),
-            (2, "Widget A", "Tools", None, D("10.10"), D("4.00"), None, True),
+            (1, "Folding Lamp", "Electronics", None, D("100.00"), D("60.00"), None, True),
+            (2, "Folding Lamp", "Tools", None, D("10.10"), D("4.00"), None, True),
             (3, "Gadget", "Tools", None, D("50.00"), D("20.00"), None, True),
             (4, "Spare", "Tools", None, D("5.00"), D("6.00"), None, True),
         ],

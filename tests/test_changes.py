@@ -32,7 +32,7 @@ def test_cascading_deletes_leave_no_orphans(spark, edge):
 
 def test_soft_deletes_are_idempotent_and_exact(spark, edge):
     r = req(spark, [
-        (1, T, "product", "deactivate", None, None, None, None, "Widget A", None, None),
+        (1, T, "product", "deactivate", None, None, None, None, "Folding Lamp", None, None),
         (2, T, "product", "deactivate", None, None, None, None, "gadget", None, None),
         (3, T, "customer", "deactivate", None, None, None, None, "b@x.com", None, None),
         (4, T, "customer", "deactivate", None, None, None, None, " a@x.com", None, None),

@@ -33,7 +33,7 @@ def test_rep_scorecard_keeps_reps_without_orders_and_drops_only_cancelled(edge):
     assert (r2.total_orders, r2.unique_customers, r2.total_sales, r2.total_profit) == (2, 1, Decimal("135"), Decimal("41"))
     assert r2.avg_order_value == Decimal("45.00") and r2.estimated_commission == Decimal("13.5")
     assert (r4.total_orders, r4.unique_customers, r4.total_sales, r4.avg_order_value) == (0, 0, None, None)
-    assert r1.sales_rep_name == "Sarah Collins"
+    assert r1.sales_rep_name == "Nadia Brandt"
     assert df.schema["estimated_commission"].dataType.simpleString() == "decimal(38,9)"
 
 
@@ -95,10 +95,10 @@ def test_customer_acquisition_newest_first(edge):
 
 
 def test_lookups(edge):
-    assert rows(lookups.customers_by_contact(edge, "JOHN"), "customer_id") == [(1,), (2,)]
+    assert rows(lookups.customers_by_contact(edge, "OKAFOR"), "customer_id") == [(1,), (2,)]
     assert rows(lookups.customers_by_region(edge, "Canada", ["NL", "Newfoundland and Labrador"]), "customer_id") == [(2,), (3,)]
-    assert rows(lookups.lines_by_product_name(edge, "Widget A"), "order_detail_id") == [(1,), (3,), (7,), (8,)]
-    assert rows(lookups.lines_by_product_name(edge, "widget a"), "order_detail_id") == []
+    assert rows(lookups.lines_by_product_name(edge, "Folding Lamp"), "order_detail_id") == [(1,), (3,), (7,), (8,)]
+    assert rows(lookups.lines_by_product_name(edge, "folding lamp"), "order_detail_id") == []
     assert rows(lookups.lines_by_order(edge), "order_detail_id") == [(1,), (2,), (8,)]
 
 
@@ -109,7 +109,7 @@ def test_contact_search_is_literal(spark, edge):
     t = edge.with_tables(customers=edge.customers.unionByName(odd))
     assert rows(lookups.customers_by_contact(t, "%_o"), "customer_id") == [(9,)]
     assert rows(lookups.customers_by_contact(t, "ZOË"), "customer_id") == [(9,)]
-    assert rows(lookups.customers_by_contact(t, "j_hn"), "customer_id") == []
+    assert rows(lookups.customers_by_contact(t, "ok_for"), "customer_id") == []
 
 
 def _requests(spark, rows_):
@@ -117,7 +117,7 @@ def _requests(spark, rows_):
 
 
 def test_reprice_rounds_half_away_from_zero(spark, edge):
-    req = _requests(spark, [(1, dt.datetime(2025, 1, 1), "product", "reprice", None, None, None, None, "Widget A", None, "1.05")])
+    req = _requests(spark, [(1, dt.datetime(2025, 1, 1), "product", "reprice", None, None, None, None, "Folding Lamp", None, "1.05")])
     got = rows(changes.reprice_products(edge, req), "product_id", "unit_price")
     assert got == [(1, Decimal("105.00")), (2, Decimal("10.61")), (3, Decimal("50.00")), (4, Decimal("5.00"))]
     # Order lines keep the prices they were sold at, so revenue is unchanged.
