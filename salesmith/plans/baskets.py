@@ -1,51 +1,43 @@
 """Products bought together: pair support and confidence.
 
-Pairs are mined with Spark ML's FP-Growth, which partitions the baskets by
-item and grows conditional pattern trees instead of listing every pair of
-products inside each order, so a very large basket costs time linear in its
-size per item group rather than quadratic.  A basket is the set of distinct
-known products of a non-cancelled order.
+Each basket lists its own pairs row by row, without a join, and the pairs are
+counted over all baskets.  Only pairs are formed, never larger sets, so many
+orders with the same long list of products cost no more than their pairs.  A
+basket is the set of distinct known products of a non-cancelled order.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmith.functions.measures import kept_strict
-from salesmith.session import ensure_checkpoint_dir
 from salesmith.sources.tables import SalesTables
 
 
 def baskets(t: SalesTables) -> DataFrame:
-    """One row per non-cancelled order with at least one known product: ``items``."""
+    """One row per non-cancelled order with at least one known product: its sorted ``items``."""
     heads = t.order_headers.where(kept_strict()).select("order_id")
     lines = t.order_details.where(F.col("product_id").isNotNull()).select("order_id", "product_id")
     return (
         lines.join(heads, "order_id")
-        .distinct()
         .groupBy("order_id")
-        .agg(F.collect_list("product_id").alias("items"))
+        .agg(F.array_sort(F.collect_set("product_id")).alias("items"))
     )
 
 
 def market_basket_pairs(t: SalesTables, min_support: int = 20) -> DataFrame:
     """Product pairs in at least ``min_support`` baskets, with support and confidences."""
-    ensure_checkpoint_dir(t.customers.sparkSession)
-    b = baskets(t).checkpoint(eager=True)
-    n = b.count()
-    if n == 0:
-        return b.sparkSession.createDataFrame(
-            [], "product_a bigint, product_b bigint, support bigint, confidence_a_to_b double, confidence_b_to_a double"
-        )
-    # FP-Growth keeps itemsets with freq >= ceil(minSupport * n); half a basket
-    # of slack keeps the threshold at min_support despite rounding.
-    model = FPGrowth(itemsCol="items", minSupport=(min_support - 0.5) / n, minConfidence=1.0).fit(b)
-    sets = model.freqItemsets.where(F.col("freq") >= min_support)
-    singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("product"), F.col("freq").alias("n1"))
-    pairs = sets.where(F.size("items") == 2).select(
-        F.array_min("items").alias("product_a"), F.array_max("items").alias("product_b"), F.col("freq").alias("support")
+    b = baskets(t).select("items")
+    count = F.count(F.lit(1))
+    singles = b.select(F.explode("items").alias("product")).groupBy("product").agg(count.alias("n1"))
+    later = F.slice("items", F.col("_at") + 2, F.size("items"))
+    pairs = (
+        b.select("items", F.posexplode("items").alias("_at", "product_a"))
+        .select("product_a", F.explode(later).alias("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(count.alias("support"))
+        .where(F.col("support") >= min_support)
     )
     a = singles.select(F.col("product").alias("product_a"), F.col("n1").alias("n_a"))
     bb = singles.select(F.col("product").alias("product_b"), F.col("n1").alias("n_b"))

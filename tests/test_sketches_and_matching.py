@@ -125,3 +125,15 @@ def test_basket_pairs_support_threshold(spark, edge):
     got = sorted(tuple(r) for r in baskets.market_basket_pairs(t, min_support=2).collect())
     assert got == [(1, 2, 4, 4 / 6, 1.0), (1, 3, 2, 2 / 6, 1.0)]
     assert baskets.market_basket_pairs(t, min_support=5).count() == 0
+
+
+def test_basket_pairs_of_many_equal_long_orders(spark, edge):
+    # Made-up baskets: 30 orders of the same 40 products, which share 2**40 sets but only 780 pairs.
+    heads = [(o, 1, None, None, None, None, "Delivered", None, None) for o in range(1, 31)]
+    lines = [(o * 100 + p, o, p, 1, Decimal("1.00"), None) for o in range(1, 31) for p in range(1, 41)]
+    t = edge.with_tables(
+        order_headers=spark.createDataFrame(heads, schemas.ORDER_HEADERS),
+        order_details=spark.createDataFrame(lines, schemas.ORDER_DETAILS),
+    )
+    got = {tuple(r) for r in baskets.market_basket_pairs(t).collect()}
+    assert got == {(a, b, 30, 1.0, 1.0) for a in range(1, 41) for b in range(a + 1, 41)}
