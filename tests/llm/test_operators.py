@@ -113,6 +113,15 @@ def test_passages_of_very_many_documents_are_compared_in_bounded_groups(spark, m
     assert sum(r["count"] for r in sizes) == 1000 and max(r["count"] for r in sizes) < 300
 
 
+def test_only_the_first_of_equal_surroundings_is_compared(spark):
+    """Near copies differ in their last words, so only the runs there have to be told apart."""
+    texts = [(i, f"{sentence(9, 200)} {sentence(100 + i, 5)}") for i in range(60)]
+    test_repeated_passages_match_a_scan_of_all_of_them(spark, texts)
+    docs = spark.createDataFrame(texts, DOCS).withColumn("text_hash", F.xxhash64("text"))
+    compared = repeated_text.shared_names(docs, 50).agg(F.sum(F.size("names"))).first()[0]
+    assert 0 < compared < 60 * 5
+
+
 def test_contamination_finds_whole_windows_only(spark):
     item = sentence(5, 20)
     part = " ".join(item.split()[3:16])
