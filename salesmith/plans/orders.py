@@ -64,10 +64,10 @@ def place_orders(t: SalesTables, orders: DataFrame, lines: DataFrame, as_of, sto
     ensure_checkpoint_dir(orders.sparkSession)
     checked = checked_orders(t, orders, as_of).checkpoint(eager=True)
     sound = checked.where(F.size("errors") == 0).drop("errors")
-    placed = assign_ids(sound, "order_id", ["source_order_id"], last_key(t, "order_headers")).checkpoint(eager=True)
+    placed = assign_ids(sound, "order_id", ["source_order_id"], last_key(t, "order_headers"), stored=True)
     judged = checked_lines(t, lines, placed).checkpoint(eager=True)
     kept = judged.where(F.size("errors") == 0).drop("errors")
-    kept = assign_ids(kept, "order_detail_id", ["source_line_id", "source_order_id"], last_key(t, "order_details")).checkpoint(eager=True)
+    kept = assign_ids(kept, "order_detail_id", ["source_line_id", "source_order_id"], last_key(t, "order_details"), stored=True)
 
     for name, rows in (("orders", checked), ("order_lines", judged)):
         rows.where(F.size("errors") > 0).write.mode("append").parquet(f"{store.rstrip('/')}/_quarantine/{name}")

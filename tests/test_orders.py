@@ -39,6 +39,16 @@ def test_lines_follow_their_order_and_rejects_are_set_aside(spark, edge, scratch
     }
 
 
+def test_orders_and_lines_are_each_saved_once_checked_and_once_sorted(spark, edge, scratch, monkeypatch):
+    orders = spark.createDataFrame([(10, 1, 1), (11, 2, 1)], "source_order_id long, customer_id long, sales_rep_id long")
+    orders = orders.selectExpr("*", "date'2025-02-10' AS required_date", "'Cash' AS payment_method", "'Pending' AS payment_status")
+    lines = spark.createDataFrame([(1, 11, 1, 3, D("9.99"), D("10.00"))], "source_line_id long, source_order_id long, product_id long, quantity int, unit_price decimal(10,2), discount decimal(5,2)")
+    saves, save = [], type(orders).checkpoint
+    monkeypatch.setattr(type(orders), "checkpoint", lambda df, eager=True: saves.append(df) or save(df, eager))
+    assert place_orders(edge, orders, lines, "2025-01-06", scratch).count() == 2
+    assert len(saves) == 4
+
+
 def test_merged_customers_keep_all_orders_and_merge_once(spark, edge, scratch):
     people = edge.customers.collect()
     people[1] = (*people[1][:3], " A@x.com", "555-123-4567", *people[1][5:])
