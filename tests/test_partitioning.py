@@ -6,6 +6,7 @@ import pytest
 
 from helpers import data_root, norm_rows
 from salesmith import jobs
+from salesmith.plans.facts import by_order
 
 JOBS = ["monthly_sales_summary", "target_attainment", "customer_rfm_scores", "assign_ids", "team_rollup", "region_rollup"]
 
@@ -22,3 +23,8 @@ def test_same_result_with_other_partition_counts(spark, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_lines_for_totals_per_order_stay_in_all_partitions(spark, edge):
+    dealt = by_order(edge.order_details)
+    assert dealt.groupBy("order_id").count().rdd.getNumPartitions() == 8
