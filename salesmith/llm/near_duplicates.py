@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmith.llm.shared import broadcast_if_small, saved
+from salesmith.llm.shared import broadcast_if_small, parts, saved
 from salesmith.llm.shingles import STEP, WordHashes, mix, shingle_set
 from salesmith.operators.components import connected
 
@@ -94,7 +94,7 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 def sketched(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in parts(batches):
             sets = [shingle_set(t, words, hashes) for t in batch.column("text").to_pylist()]
             columns = {
                 "doc_id": batch.column("doc_id"),
@@ -111,7 +111,7 @@ def sketched(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
 def full_sets(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in parts(batches):
             sets = [shingle_set(t, words, hashes) for t in batch.column("text").to_pylist()]
             columns = {
                 "node": batch.column("node"),

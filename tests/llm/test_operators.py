@@ -8,6 +8,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,6 +90,12 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert sum(r.leads for r in found) == len(set(label))
 
 
+def test_texts_are_sketched_a_thousand_at_a_time():
+    texts = [f"made up text {i}" for i in range(2500)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(2500), "text_hash": range(2500), "text": texts})
+    assert [len(b) for b in near_duplicates.sketched(2)(iter([batch]))] == [1000, 1000, 500]
+
+
 def test_repeated_passages_match_a_scan_of_all_of_them(spark, texts):
     rows = [(i, t) for i, t in dict(texts).items()]
     found = {r.doc_id: bytes(r.kept) for r in repeated_text.remove_repeated(spark.createDataFrame(rows, DOCS)).collect()}
