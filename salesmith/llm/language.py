@@ -12,7 +12,6 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -66,7 +65,7 @@ class Model:
 class Scorer(dict):
     """Maps words to rows of ``scores``; unseen words get theirs on first use."""
 
-    def __init__(self, model: Model, most_words: int = 300_000):
+    def __init__(self, model: Model, most_words: int = 100_000):
         super().__init__(model.units[0])
         self.model, self.most_words, self.known = model, most_words, len(model.table)
         self.scores = np.vstack([model.table, np.zeros((most_words, len(model.languages)))])
@@ -144,12 +143,14 @@ def identify(docs: DataFrame, model: Model, into: tuple[str, str] = ("lang_pred"
     """
     shipped = docs.sparkSession.sparkContext.broadcast(model)
 
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = Scorer(shipped.value)
         for texts in batches:
-            yield pd.DataFrame([scorer.predict(t) for t in texts], columns=["lang", "score"])
+            langs, scores = zip(*(scorer.predict(t.as_py()) for t in texts)) if len(texts) else ((), ())
+            columns = [pa.array(langs, pa.string()), pa.array(scores, pa.float64())]
+            yield pa.StructArray.from_arrays(columns, names=["lang", "score"])
 
-    guess = F.pandas_udf(predict, "lang string, score double")("text")
+    guess = F.arrow_udf(predict, "lang string, score double")("text")
     row, answer = F.struct("*").alias("row"), guess.alias("answer")
     return docs.select(row, answer).select(
         "row.*", F.col("answer.lang").alias(into[0]), F.col("answer.score").alias(into[1])

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import BinaryType
 
-from salesmith.llm.shared import free_name, saved
+from salesmith.llm.shared import free_name, parts, saved
 
 END_OF_TEXT = "<|endoftext|>"
 
@@ -86,7 +86,7 @@ def tokenized_pieces(
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ByteEncoder(vocabulary)
-        for batch in batches:
+        for batch in parts(batches):
             row, piece, start, length, crc, data = [], [], [], [], [], []
             for i, text in enumerate(batch.column("text")):
                 ids = np.append(encoder.ids(text.as_py()), np.array([end_id], dtype="<u4"))
@@ -106,22 +106,22 @@ def tokenized_pieces(
     return source.mapInArrow(pieces, from_arrow_schema(schema))
 
 
-@F.pandas_udf(BinaryType())
-def squeezed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+@F.arrow_udf(BinaryType())
+def squeezed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Token ids as compressed bytes, those of equal weight side by side since the high ones are mostly zero."""
     packer = zstandard.ZstdCompressor(level=3)
     for ids in batches:
-        planes = (np.frombuffer(x, np.uint8).reshape(-1, 4).T.tobytes() for x in ids)
-        yield pd.Series([packer.compress(p) for p in planes], dtype=object)
+        planes = (np.frombuffer(x.as_buffer(), np.uint8).reshape(-1, 4).T.tobytes() for x in ids)
+        yield pa.array([packer.compress(p) for p in planes], pa.binary())
 
 
-@F.pandas_udf(BinaryType())
-def restored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+@F.arrow_udf(BinaryType())
+def restored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """The token ids that ``squeezed`` was given."""
     unpacker = zstandard.ZstdDecompressor()
     for packed in batches:
-        planes = (np.frombuffer(unpacker.decompress(x), np.uint8) for x in packed)
-        yield pd.Series([p.reshape(4, -1).T.tobytes() for p in planes], dtype=object)
+        planes = (np.frombuffer(unpacker.decompress(x.as_buffer()), np.uint8) for x in packed)
+        yield pa.array([p.reshape(4, -1).T.tobytes() for p in planes], pa.binary())
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

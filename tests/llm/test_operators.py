@@ -182,6 +182,15 @@ def test_language_of_held_out_texts(spark):
     assert all(r.lang_pred == r.want and 0 <= r.score <= 1 for r in rows)
 
 
+def test_scores_are_kept_for_at_most_a_hundred_thousand_unseen_words():
+    model = language.Model(["xx", "yy"], [{"karu": 0}, {"k": 1}, {}, {}, {}, {}], np.log([[0.9, 0.1], [0.8, 0.2]]))
+    scorer = language.Scorer(model)
+    for start in range(0, 250_000, 50_000):
+        letters = (np.base_repr(n, 26).translate(str.maketrans("0123456789", "QRSTUVWXYZ")) for n in range(start, start + 50_000))
+        assert scorer.predict("k" + " k".join(letters))[0] == "xx"
+    assert len(scorer) <= 100_001 and len(scorer.scores) == 100_002
+
+
 def test_secrets_by_form_and_by_randomness(spark):
     # Made-up credentials.
     key, loose = "0123456789abcdef01234567", "q7Zk2Xv9Lp4Tn8Rb3Wd6"
