nightly_update: write each table once and check the intake once

Symptom: A night wrote all six tables twice, checked the order feed and the sign-ups twice, and worked out the change requests again in every step.
Evidence: Before, on 0.01 GB: 11.9 million rows read and 224 MB of shuffle. On 0.10 GB the run was stopped over 0.71 GB of disk.
Fix: New orders, lines and customers are appended to the version's tables before it is committed. Checked feed lines, checked sign-ups and distinct requests are saved and reused; last keys are read before the changes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3249 -> 2415 s, shuffle 11.19 -> 7.32 GB, spill 0.00 -> 0.00 GB, read 4.71 -> 3.21 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 454 -> 381 MB; at 6 GB of input CPU 9998 -> 6249 s, shuffle 59.66 -> 31.27 GB, spill 0.00 -> 0.00 GB, read 20.08 -> 14.75 GB, longest task 36 -> 29 s, peak JVM execution memory of a task 604 -> 537 MB; with hot keys, at 1 GB of input CPU 2765 -> 1799 s, shuffle 9.42 -> 6.04 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 2.94 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 1152 -> 1152 MB.

@@ -276,13 +276,23 @@ def record_sales_from_feed(t: SalesTables, feed: DataFrame, as_of, recorded: Dat
     return accepted_feed_lines(t, feed, as_of, recorded).select(*RECORDED_COLUMNS)
 
 
-def accepted_feed_lines(t: SalesTables, feed: DataFrame, as_of, recorded: DataFrame | None = None) -> DataFrame:
-    """As :func:`record_sales_from_feed`, with the payment fields the headers need."""
-    checked = checked_feed_lines(t, feed, as_of)
-    if recorded is not None:
-        checked = checked.join(recorded.select("order_ref", "line_no"), ["order_ref", "line_no"], "left_anti")
-    ensure_checkpoint_dir(checked.sparkSession)
-    ok = checked.where((F.size("header_errors") == 0) & (F.size("line_errors") == 0)).checkpoint(eager=True)
+def accepted_feed_lines(
+    t: SalesTables, feed: DataFrame, as_of, recorded: DataFrame | None = None, checked: DataFrame | None = None
+) -> DataFrame:
+    """As :func:`record_sales_from_feed`, with the payment fields the headers need.
+
+    A caller that has saved the :func:`checked_feed_lines` not yet recorded can pass them as
+    ``checked``, so that the feed is not checked again.
+    """
+    accepted = (F.size("header_errors") == 0) & (F.size("line_errors") == 0)
+    if checked is not None:
+        ok = checked.where(accepted)
+    else:
+        checked = checked_feed_lines(t, feed, as_of)
+        if recorded is not None:
+            checked = checked.join(recorded.select("order_ref", "line_no"), ["order_ref", "line_no"], "left_anti")
+        ensure_checkpoint_dir(checked.sparkSession)
+        ok = checked.where(accepted).checkpoint(eager=True)
     refs = ok.select("order_ref").distinct()
     if recorded is None:
         orders = _order_ids(refs, t)
@@ -401,11 +411,15 @@ def validate_batch(signups: DataFrame, customers: DataFrame, as_of, mode: str =
     return checked
 
 
-def ingest_customer_signups(t: SalesTables, signups: DataFrame, as_of) -> DataFrame:
-    """Accepted sign-ups as new customers: new ids after the last stored id, values as sent."""
-    checked = validate_signups(signups, t.customers, as_of).where(F.col("accepted"))
+def ingest_customer_signups(t: SalesTables, signups: DataFrame, as_of, checked: DataFrame | None = None) -> DataFrame:
+    """Accepted sign-ups as new customers: new ids after the last stored id, values as sent.
+
+    A caller that has saved the sign-ups' :func:`validate_signups` can pass it as ``checked``.
+    """
+    stored = checked is not None
+    rows = checked if stored else validate_signups(signups, t.customers, as_of)
     with_ids = assign_ids(
-        checked, "customer_id", ["received_at", "signup_id"], last_key(t, "customers")
+        rows.where(F.col("accepted")), "customer_id", ["received_at", "signup_id"], last_key(t, "customers"), stored=stored
     )
     return with_ids.select(
         "signup_id",

@@ -16,12 +16,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmith.functions.measures import month_label
 from salesmith.plans import changes, intake
 from salesmith.plans.datasets import STANDING_REPORTS
 from salesmith.plans.publish import new_headers
 from salesmith.sources import schemas
-from salesmith.sources.layout import path_exists, write_tables
-from salesmith.sources.tables import SalesTables, last_key, load_tables
+from salesmith.session import ensure_checkpoint_dir
+from salesmith.sources.layout import append_table, path_exists, write_tables
+from salesmith.sources.tables import SalesTables, load_tables
 
 COMMITTED = "_committed"
 TABLES = "tables"
@@ -45,13 +47,12 @@ def current_version(spark: SparkSession, store: str) -> str | None:
 
 def with_used_keys(t: SalesTables) -> SalesTables:
     """The tables with ``last_ids`` that cover every key stored or referred to."""
-    ids = {name: last_key(t, name) for name in SalesTables.NAMES}
-    for child in SalesTables.NAMES:
-        named = [(col, parent) for table, col, parent, _ in REFERENCES if table == child]
-        if named:
-            most = t.table(child).agg(*[F.max(col) for col, _ in named]).first()
-            for (_, parent), key in zip(named, most):
-                ids[parent] = max(ids[parent], int(key or 0))
+    ids = {name: int(t.last_ids.get(name, 0)) for name in SalesTables.NAMES}
+    for name in SalesTables.NAMES:
+        named = [(schemas.KEYS[name], name), *((col, parent) for table, col, parent, _ in REFERENCES if table == name)]
+        most = t.table(name).agg(*[F.max(col) for col, _ in named]).first()
+        for (_, owner), key in zip(named, most):
+            ids[owner] = max(ids[owner], int(key or 0))
     return SalesTables(*(t.table(name) for name in SalesTables.NAMES), last_ids=ids)
 
 
@@ -84,23 +85,25 @@ def nightly_update(
     version = f"version={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     folder = f"{store.rstrip('/')}/{version}"
     t = with_used_keys(load_tables(spark, f"{before}/{TABLES}") if before else start)
-    write_tables(changes.apply_change_requests(t, queue), f"{folder}/_changed")
+    write_tables(changes.apply_change_requests(t, queue), f"{folder}/{TABLES}")
     changes.unapplied_requests(queue).withColumn("reason", F.lit("unknown entity or action")).write.parquet(
         f"{folder}/_quarantine/change_requests"
     )
-    t = SalesTables(*(df for _, df in load_tables(spark, f"{folder}/_changed").items()), last_ids=t.last_ids)
+    t = SalesTables(*(df for _, df in load_tables(spark, f"{folder}/{TABLES}").items()), last_ids=t.last_ids)
 
-    checked = _unseen(intake.checked_feed_lines(t, feed, as_of), seen["lines"], ["order_ref", "line_no"])
+    # What the checks find is saved, since both the refused and the accepted rows come from it.
+    ensure_checkpoint_dir(spark)
+    checked = _unseen(intake.checked_feed_lines(t, feed, as_of), seen["lines"], ["order_ref", "line_no"]).checkpoint()
     checked.where((F.size("header_errors") > 0) | (F.size("line_errors") > 0)).write.parquet(f"{folder}/_quarantine/order_feed")
-    lines = intake.accepted_feed_lines(t, feed, as_of, seen["lines"]).checkpoint(eager=True)
-    sold = t.with_tables(
-        order_headers=t.order_headers.unionByName(new_headers(lines, seen["lines"])),
-        order_details=t.order_details.unionByName(lines.select(*t.order_details.columns)),
-    )
-    judged = intake.validate_signups(arrived, t.customers, as_of)
+    lines = intake.accepted_feed_lines(t, feed, as_of, seen["lines"], checked).checkpoint()
+    judged = intake.validate_signups(arrived, t.customers, as_of).checkpoint()
     judged.where(~F.col("accepted")).drop("accepted").write.parquet(f"{folder}/_quarantine/signups")
-    joined = intake.ingest_customer_signups(t, arrived, as_of).select(*t.customers.columns)
-    write_tables(sold.with_tables(customers=t.customers.unionByName(joined)), f"{folder}/{TABLES}")
+    joined = intake.ingest_customer_signups(t, arrived, as_of, judged)
+
+    # No reader sees this version yet, so new rows can join the tables without writing those again.
+    append_table("order_headers", new_headers(lines, seen["lines"]).repartition(month_label("order_date")), f"{folder}/{TABLES}")
+    append_table("order_details", lines, f"{folder}/{TABLES}")
+    append_table("customers", joined, f"{folder}/{TABLES}")
 
     after = load_tables(spark, f"{folder}/{TABLES}")
     for name, build in STANDING_REPORTS.items():
@@ -109,7 +112,7 @@ def nightly_update(
         "requests": _ledger(seen["requests"], queue.select("request_id")),
         "messages": _ledger(seen["messages"], messages.select("feed_line_id")),
         "lines": _ledger(seen["lines"], lines.select("order_ref", "line_no", "order_id")),
-        "signups": _ledger(seen["signups"], arrived.select("signup_id")),
+        "signups": _ledger(seen["signups"], judged.select("signup_id")),
     }
     for name, rows in done.items():
         rows.write.parquet(f"{folder}/_done/{name}")
