refresh_report_tables: move order lines once for the product report's counts

Symptom: The refresh shuffled far more than it read, most of it in the product report.
Evidence: On stored tables ten times sf0.1 the refresh wrote 1130 MB of shuffle, 457 MB of it in the product report, which moved all lines once to count orders and again to count customers.
Fix: Lines are sorted once by product, customer and order, and the first line of each order and customer is counted. Revenue is worked out after the shuffle.
Effect: at 1 GB of input CPU 2243 -> 1538 s, shuffle 13.84 -> 10.50 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 2.04 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 10964 -> 8081 s, shuffle 84.66 -> 64.11 GB, spill 0.00 -> 0.00 GB, read 12.22 -> 12.22 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 1325 -> 1325 MB; with hot keys, at 1 GB of input CPU 1701 -> 1667 s, shuffle 11.46 -> 9.15 GB, spill 0.00 -> 0.32 GB, read 2.06 -> 2.06 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 1640 -> 1137 MB.

@@ -13,7 +13,7 @@ that would multiply the fact rows.
 from __future__ import annotations
 
 import datetime as dt
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmith.functions.measures import (
@@ -168,14 +168,12 @@ def product_performance(t: SalesTables) -> DataFrame:
     Products are outer-joined to lines and their orders, filter after the
     joins: a line whose order is unknown still counts (its status is null),
     a product sold only in cancelled orders drops out and an unsold product
-    stays with null sums.  Lines are collapsed per product and order before
-    the product table is joined, so the best seller's lines do not gather in
-    one task.
+    stays with null sums.  Lines are sorted once by product and customer, kept
+    ones first and then by order, so that the first line of each customer and
+    order can be counted.  The best seller's lines are spread by customer.
     """
-    lines = (
-        t.order_details.where(F.col("product_id").isNotNull())
-        .select("order_id", "product_id", "quantity", "unit_price", "discount")
-        .withColumn("revenue", line_revenue())
+    lines = t.order_details.where(F.col("product_id").isNotNull()).select(
+        "order_id", "product_id", "quantity", "unit_price", "discount"
     )
     heads = t.order_headers.select(
         F.col("order_id").alias("m_order_id"), "customer_id", "order_status"
@@ -184,21 +182,23 @@ def product_performance(t: SalesTables) -> DataFrame:
         "kept", kept_lenient()
     )
     cost = t.products.select("product_id", "cost_price")
-    facts = facts.join(cost, "product_id", "left").withColumn("profit", line_profit())
-    per_order = facts.groupBy("product_id", "m_order_id", "customer_id", "kept").agg(
-        F.sum("revenue").alias("rev_sum"),
-        F.sum("profit").alias("profit_sum"),
-        F.sum("quantity").alias("units"),
-    )
+    sales = Window.partitionBy("product_id", "customer_id").orderBy(F.col("kept").desc(), "m_order_id")
+    facts = facts.join(cost, "product_id", "left").withColumns(
+        {
+            "new_customer": F.row_number().over(sales) == 1,
+            "new_order": ~F.col("m_order_id").eqNullSafe(F.lag("m_order_id").over(sales)),
+        }
+    )
+    facts = facts.withColumn("revenue", line_revenue()).withColumn("profit", line_profit())
     kept = F.col("kept")
-    per_product = per_order.groupBy("product_id").agg(
+    per_product = facts.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("_all"),
         F.sum(F.when(kept, 1).otherwise(0)).alias("_kept"),
-        F.sum(F.when(kept, F.col("units"))).alias("total_units_sold"),
-        F.sum(F.when(kept, F.col("rev_sum"))).alias("_rev"),
-        F.sum(F.when(kept, F.col("profit_sum"))).alias("_profit"),
-        F.count(F.when(kept, F.col("m_order_id"))).alias("times_ordered"),
-        F.count_distinct(F.when(kept, F.col("customer_id"))).alias("unique_customers"),
+        F.sum(F.when(kept, F.col("quantity"))).alias("total_units_sold"),
+        F.sum(F.when(kept, F.col("revenue"))).alias("_rev"),
+        F.sum(F.when(kept, F.col("profit"))).alias("_profit"),
+        F.count(F.when(kept & F.col("new_order"), F.col("m_order_id"))).alias("times_ordered"),
+        F.count(F.when(kept & F.col("new_customer"), F.col("customer_id"))).alias("unique_customers"),
     )
     products = t.products.select(
         "product_id", "product_name", "category", "subcategory", "unit_price", "cost_price"

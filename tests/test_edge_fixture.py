@@ -77,6 +77,24 @@ def test_product_performance_counts_orphan_lines(edge):
     ]
 
 
+def test_product_performance_counts_each_order_and_customer_once(spark, edge):
+    """Made-up lines: a product twice in an order, an order stored twice, no customer, no order."""
+    def head(order, customer, status="Shipped"):
+        return (order, customer, None, None, None, None, status, None, None)
+
+    def line(i, order, product=1, quantity=1):
+        return (i, order, product, quantity, Decimal("10.00"), Decimal("0.00"))
+
+    heads = [head(1, 1), head(2, 1, "Cancelled"), head(3, 1), head(4, None), head(5, 2), head(5, 3, None), head(6, 4, "Cancelled")]
+    lines = [line(1, 1), line(2, 1), line(3, 2), line(4, 3), line(5, 4), line(6, 5), line(7, 6), line(8, None), line(9, 99), line(10, 6, 2)]
+    t = edge.with_tables(
+        order_headers=spark.createDataFrame(heads, schemas.ORDER_HEADERS), order_details=spark.createDataFrame(lines, schemas.ORDER_DETAILS)
+    )
+    found = reports.product_performance(t)
+    got = rows(found.where("product_id < 3"), "product_id", "total_units_sold", "total_revenue", "times_ordered", "unique_customers")
+    assert got == [(1, 8, Decimal("80"), 5, 3)]
+
+
 def test_monthly_category_sales_counts_orders_without_customer(edge):
     got = [tuple(r) for r in reports.monthly_category_sales(edge).collect()]
     assert got == [("2025-01", "Electronics", Decimal("180")), ("2025-01", "Tools", Decimal("55"))]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from helpers import data_root
@@ -103,3 +105,8 @@ def test_one_reps_lines_are_picked_before_they_are_summed(spark):
     lines = optimized.splitlines()
     semi = next(i for i, line in enumerate(lines) if "Join LeftSemi" in line)
     assert any("Aggregate [order_id" in line for line in lines[:semi])
+
+
+def test_product_performance_moves_lines_once_for_orders_and_customers(spark):
+    text = plan(jobs.product_performance(spark, data_root("sf0.001")))
+    assert len(re.findall(r"Exchange hashpartitioning\(product_id#\w+, [^0-9]", text)) == 1
